@@ -1,0 +1,58 @@
+"""A keyed table stored as numbered versions, for idempotent merges.
+
+Each merge writes a complete new version folder ``v=<n>`` and only then a
+``_COMMITTED`` marker; readers take the highest committed version.  A merge that
+is interrupted leaves no marker and is simply redone.  (Where a table format with
+transactional MERGE, such as Delta Lake or Apache Iceberg, is installed it is the
+better home for these tables.)
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p, jvm
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers under ``root``, ascending."""
+    fs, p, jvm = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), _MARKER)):
+            try:
+                out.append(int(name[2:]))
+            except ValueError:
+                continue
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, root: str, schema) -> DataFrame | None:
+    """The highest committed version, or None when the table has none."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return None
+    return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
+
+
+def commit(df: DataFrame, root: str, version: int | None = None) -> int:
+    """Write ``df`` as a new version (or rewrite ``version``) and mark it committed."""
+    spark = df.sparkSession
+    if version is None:
+        versions = committed_versions(spark, root)
+        version = (versions[-1] + 1) if versions else 1
+    path = f"{root}/v={version}"
+    df.write.mode("overwrite").parquet(path)
+    fs, _, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(path, _MARKER), True).close()
+    return version
