@@ -27,6 +27,13 @@ def duck(location: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return repr(sorted((k, _norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, dict):
+        return repr(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
+        items = v.tolist() if hasattr(v, "tolist") else v
+        return repr([_norm(x) for x in items])
     if isinstance(v, float):
         # toPandas turns nulls of numeric columns into NaN, so both count as missing.
         return None if math.isnan(v) else v
