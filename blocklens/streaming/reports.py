@@ -21,7 +21,7 @@ from blocklens.functions.scalars import pct
 from blocklens.operators.current import latest_per_key
 from blocklens.schemas import REPORTS_DDL, parse_ddl
 
-REPORT_COLUMNS = [f.name for f in parse_ddl(REPORTS_DDL).fields]
+REPORT_COLUMNS = ["_id", *SMELLS, "analyzed_at"]
 
 
 @dataclass(frozen=True)

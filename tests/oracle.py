@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -31,8 +32,8 @@ def _norm(v):
         return repr(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return repr(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
-        items = v.tolist() if hasattr(v, "tolist") else v
+    if isinstance(v, (list, tuple, np.ndarray)):
+        items = v.tolist() if isinstance(v, np.ndarray) else v
         return repr([_norm(x) for x in items])
     if isinstance(v, float):
         # toPandas turns nulls of numeric columns into NaN, so both count as missing.
