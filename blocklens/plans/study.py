@@ -62,8 +62,15 @@ class Study:
     # ---- calibration -------------------------------------------------
     @cached_property
     def thresholds(self) -> DataFrame:
-        long = to_long(self.proficient, ["bloc"], self.smells)
-        return weighted_thresholds(long, ["smell"], self._skeleton()).select("smell", "percent", "threshold")
+        """Size-weighted thresholds of the proficient cohort.
+
+        They are computed from the originals with a weight that is the bloc for
+        cohort rows and zero otherwise: values held only outside the cohort get no
+        integer weight, and the plan shares the originals' subtree (and its
+        shuffles) with the risk computation that follows."""
+        weighted = self.originals.withColumn("_cohort_bloc", F.when(F.col("mastery_level") == 3, F.col("bloc")).otherwise(F.lit(0.0)))
+        long = to_long(weighted, ["_cohort_bloc"], self.smells)
+        return weighted_thresholds(long, ["smell"], self._skeleton(), weight="_cohort_bloc").select("smell", "percent", "threshold")
 
     @cached_property
     def risk(self) -> DataFrame:

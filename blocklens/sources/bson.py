@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import struct
+import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWrite
 
 RAW_SCHEMA = "dump_file string, byte_offset bigint, document binary"
 
+# The decoder and the data source run inside Python tasks.  Shipping this module's
+# code with the tasks (by value) means executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
