@@ -142,15 +142,16 @@ REPORT_TABLES = (
 )
 
 
-def run_study(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
+def run_study(spark: SparkSession, source: str, target: str, fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
     """The full study from the four raw collections to published result tables.
 
-    All results share one assembly, persisted once after the trivial-project filter
-    (it is recomputed from its lineage if an executor is lost).  The fifteen tables
-    replace those of an earlier run.  Returns the published risk table.
+    All results share one assembly, written once after the trivial-project filter
+    to the checkpoint folder (so a lost executor never recomputes it from the raw
+    collections), and the small threshold table is kept for the risk results.  The
+    fifteen tables replace those of an earlier run.  Returns the published risk table.
     """
-    study = Study(load_inputs(spark, source), arrays=True)
-    study.analysed = study.analysed.persist()
+    study = Study(load_inputs(spark, source), arrays=True, materialize=True)
+    study.thresholds = study.thresholds.persist()
     results = {
         "dataset_summary": study.dataset_summary(),
         "smell_prevalence": study.smell_prevalence(),
@@ -169,8 +170,8 @@ def run_study(spark: SparkSession, source: str, target: str, fmt: str = "parquet
         "low_purity_share": study.low_purity_share(),
     }
     schema = results["risk_table"].schema
-    write_results(results, target, fmt)
-    study.analysed.unpersist()
+    write_results(results, target, fmt, parallelism)
+    study.thresholds.unpersist()
     return read_result(spark, target, "risk_table", schema, fmt)
 
 

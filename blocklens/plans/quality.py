@@ -63,7 +63,7 @@ def approx_smell_thresholds(spark: SparkSession, location: str) -> DataFrame:
 
     Computed by a chunked running sum, so they are exact (zero weighted rank error)
     while no task holds more than one value range of one smell."""
-    study = Study(load_inputs(spark, location))
+    study = Study(load_inputs(spark, location), materialize=True)
     long = to_long(study.proficient, ["bloc"], study.smells)
     return exact_weighted_quantiles(long, ["smell"], study._skeleton()).select("smell", "percent", "threshold")
 

@@ -46,7 +46,7 @@ def late_report_audit(spark: SparkSession, location: str) -> DataFrame:
 
 def alert_scorer(inputs: StudyInputs):
     """Alerts of latest reports against the static collections and batch thresholds."""
-    batch_study = Study(inputs)
+    batch_study = Study(inputs, materialize=True)
     t90 = batch_study.t90_row()
 
     def score(latest: DataFrame) -> DataFrame:

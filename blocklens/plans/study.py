@@ -18,6 +18,7 @@ from blocklens.operators import aggregates as agg
 from blocklens.operators import assembly as asm
 from blocklens.operators.calibration import exceedance, thresholds_row, weighted_histogram, weighted_thresholds
 from blocklens.operators.measures import to_long, with_distinct_smells, with_measures
+from blocklens.session import checkpoint_root
 from blocklens.sources.collections import StudyInputs, load_inputs, read_table
 
 SEGMENT = ("size_level", "mastery_level")
@@ -26,11 +27,23 @@ SEGMENT = ("size_level", "mastery_level")
 class Study:
     """Populations and results of the smell study over one set of inputs."""
 
-    def __init__(self, inputs: StudyInputs, smells: tuple[str, ...] = SMELLS, arrays: bool = False, created: bool = False):
+    def __init__(
+        self,
+        inputs: StudyInputs,
+        smells: tuple[str, ...] = SMELLS,
+        arrays: bool = False,
+        created: bool = False,
+        materialize: bool = False,
+    ):
+        """``materialize=True`` writes the analysed projects (one narrow row per
+        project) once to the checkpoint folder, so that plans with several branches
+        over the population read that instead of re-reading and re-shuffling the
+        raw collections for each branch."""
         self.inputs = inputs
         self.smells = tuple(smells)
         self.arrays = arrays
         self.created = created
+        self.materialize = materialize
 
     # ---- populations -------------------------------------------------
     @cached_property
@@ -44,7 +57,11 @@ class Study:
     @cached_property
     def analysed(self) -> DataFrame:
         """Analysed projects with their smell measures and distinct-smell count."""
-        return with_distinct_smells(with_measures(asm.analysed(self.levels), self.smells), self.smells)
+        df = with_distinct_smells(with_measures(asm.analysed(self.levels), self.smells), self.smells)
+        if self.materialize:
+            checkpoint_root(df.sparkSession)
+            df = df.checkpoint(eager=True)
+        return df
 
     @cached_property
     def originals(self) -> DataFrame:
@@ -344,19 +361,19 @@ def smell_prevalence(spark, location):
 
 
 def weighted_histogram_query(spark, location):
-    return _study(spark, location).weighted_histogram()
+    return _study(spark, location, materialize=True).weighted_histogram()
 
 
 def smell_thresholds(spark, location):
-    return _study(spark, location).smell_thresholds()
+    return _study(spark, location, materialize=True).smell_thresholds()
 
 
 def smell_risk(spark, location):
-    return _study(spark, location).smell_risk()
+    return _study(spark, location, materialize=True).smell_risk()
 
 
 def risk_table(spark, location):
-    return _study(spark, location).risk_table()
+    return _study(spark, location, materialize=True).risk_table()
 
 
 def smell_measure_catalog_query(spark, location):
@@ -400,11 +417,11 @@ def purity_percentiles(spark, location):
 
 
 def script_length_by_level(spark, location):
-    return _study(spark, location, arrays=True).script_length_by_level()
+    return _study(spark, location, arrays=True, materialize=True).script_length_by_level()
 
 
 def thresholds_by_mastery_level(spark, location):
-    return _study(spark, location).thresholds_by_mastery_level()
+    return _study(spark, location, materialize=True).thresholds_by_mastery_level()
 
 
 def prevalence_by_year(spark, location):
@@ -412,11 +429,11 @@ def prevalence_by_year(spark, location):
 
 
 def smell_profile_by_creator(spark, location):
-    return _study(spark, location).smell_profile_by_creator()
+    return _study(spark, location, materialize=True).smell_profile_by_creator()
 
 
 def remix_vs_original_smells(spark, location):
-    return _study(spark, location).remix_vs_original_smells()
+    return _study(spark, location, materialize=True).remix_vs_original_smells()
 
 
 def size_mastery_cube(spark, location):
@@ -436,7 +453,7 @@ def mastery_smell_correlation(spark, location):
 
 
 def segment_risk(spark, location):
-    return _study(spark, location).segment_risk()
+    return _study(spark, location, materialize=True).segment_risk()
 
 
 def smell_density_regression(spark, location):

@@ -160,18 +160,25 @@ def load_inputs(spark: SparkSession, location: str, fmt: str = "parquet") -> Stu
     )
 
 
-def write_results(results: dict[str, DataFrame], location: str, fmt: str = "parquet") -> dict[str, str]:
+def write_results(results: dict[str, DataFrame], location: str, fmt: str = "parquet", parallelism: int = 1) -> dict[str, str]:
     """Publish named result tables under ``location/<name>``, replacing any earlier
-    result of that name (never appending).  Returns the paths written."""
-    written = {}
-    for name, df in results.items():
+    result of that name (never appending).  With ``parallelism`` above one, several
+    tables are written at once as concurrent Spark jobs.  Returns the paths written."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def publish(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
         path = f"{location.rstrip('/')}/{name}"
         writer = df.write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", "true")
         writer.save(path)
-        written[name] = path
-    return written
+        return name, path
+
+    if parallelism <= 1:
+        return dict(publish(item) for item in results.items())
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(pool.map(publish, results.items()))
 
 
 def read_result(spark: SparkSession, location: str, name: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

@@ -52,3 +52,28 @@ def test_results_replace(spark, tiny, tmp_path, fmt):
     write_results({"smell_prevalence": prevalence}, str(tmp_path), fmt)
     back = read_result(spark, str(tmp_path), "smell_prevalence", prevalence.schema, fmt)
     assert sorted(back.collect()) == sorted(prevalence.collect())
+
+
+def test_full_study_run_publishes_every_result(spark, tiny, tmp_path):
+    from blocklens.plans import documents, study
+
+    out = str(tmp_path / "results")
+    risk = documents.run_study(spark, tiny, out)
+    singles = {
+        "dataset_summary": study.dataset_summary, "smell_prevalence": study.smell_prevalence,
+        "weighted_histogram": study.weighted_histogram_query, "smell_thresholds": study.smell_thresholds,
+        "smell_risk": study.smell_risk, "risk_table": study.risk_table, "dead_code_means": study.dead_code_means,
+        "duplication_means": study.duplication_means, "clone_comparison": study.clone_comparison,
+        "readability_means": study.readability_means, "complexity_means": study.complexity_means,
+        "purity_means": study.purity_means, "script_length_percentiles": study.script_length_percentiles,
+        "purity_percentiles": study.purity_percentiles, "low_purity_share": study.low_purity_share,
+    }
+    assert set(singles) == set(documents.REPORT_TABLES)
+    for name, fn in singles.items():
+        expect = fn(spark, tiny)
+        got = read_result(spark, out, name, expect.schema)
+        assert sorted(got.collect()) == sorted(expect.collect()), name
+    assert sorted(risk.collect()) == sorted(study.risk_table(spark, tiny).collect())
+    # A second run replaces the first.
+    documents.run_study(spark, tiny, out)
+    assert read_result(spark, out, "smell_prevalence", singles["smell_prevalence"](spark, tiny).schema).count() == 13
