@@ -362,12 +362,29 @@ def read_bson(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("bson").load(path)
 
 
-def write_bson(df: DataFrame, path: str) -> None:
+def read_bson_documents(spark: SparkSession, path: str, schema: T.StructType, keyed: bool = False, key_field: str = "_id") -> DataFrame:
+    """Typed documents of the dump files under ``path``; malformed documents are left
+    out.  ``keyed=True`` returns (key, value) pairs keyed by the document's ``_id``."""
+    decoded = decode_to_schema(read_bson(spark, path), schema, keep=())
+    docs = decoded.where(F.col("error").isNull()).select(*[F.col(f"`{f.name}`") for f in schema.fields])
+    if not keyed:
+        return docs
+    return docs.select(F.col(key_field).alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("value"))
+
+
+def write_bson(df: DataFrame, path: str, key: str | None = None) -> None:
     """Export a table as BSON dump files, one file per partition, one document per row.
 
-    Top-level timestamp columns become UTC datetimes (milliseconds); bigint becomes
-    int64, int becomes int32, structs embedded documents and nulls BSON null.
+    Input is bare documents, or (key, value) pairs when ``key`` names the key column;
+    a pair's key becomes the document's ``_id``.  Top-level timestamp columns become
+    UTC datetimes (milliseconds); bigint becomes int64, int becomes int32, structs
+    embedded documents and nulls BSON null.  Empty input writes no document.
     """
+    if key is not None:
+        value_fields = [f.name for f in df.schema["value"].dataType.fields]
+        cols = [F.coalesce(F.col(key), F.col("value._id")).alias("_id") if "_id" in value_fields else F.col(key).alias("_id")]
+        cols += [F.col(f"value.`{c}`").alias(c) for c in value_fields if c != "_id"]
+        df = df.select(*cols)
     register(spark := df.sparkSession)
     stamps = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))]
     out = df.select(*[F.floor(F.unix_micros(F.col(c)) / 1000).alias(c) if c in stamps else F.col(f"`{c}`") for c in df.columns])

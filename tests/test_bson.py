@@ -77,3 +77,16 @@ def test_export_roundtrip_spans_partitions(spark, tmp_path):
 def test_empty_export(spark, tmp_path):
     df = spark.createDataFrame([], schema_of("creators"))
     assert bson_roundtrip_job(spark, df, str(tmp_path / "empty")).count() == 0
+
+
+def test_keyed_scan_and_pair_export(spark, tmp_path):
+    from blocklens.sources.bson import read_bson_documents, write_bson
+    from blocklens.sources.collections import to_pairs
+
+    rows = [(f"user{i}", {"total": i, "abstraction": 1, "parallelism": 1, "logic": 1, "synchronization": 1, "flowControl": 1, "userInteractivity": 1, "dataRepresentation": 1}, dt.datetime(2016, 1, 1)) for i in range(6)]
+    df = spark.createDataFrame(rows, schema_of("creators")).repartition(2)
+    write_bson(to_pairs(df), str(tmp_path / "pairs"), key="key")
+    keyed = read_bson_documents(spark, str(tmp_path / "pairs"), schema_of("creators"), keyed=True)
+    assert keyed.columns == ["key", "value"]
+    assert sorted(r.key for r in keyed.collect()) == sorted(r[0] for r in rows)
+    assert sorted(r.value.mastery.total for r in keyed.collect()) == list(range(6))
