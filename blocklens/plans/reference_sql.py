@@ -257,6 +257,20 @@ SELECT s.smell, coalesce(a.n_pairs, 0)::BIGINT AS n_pairs, a.mean_delta,
        coalesce(a.n_higher, 0)::BIGINT AS n_higher, coalesce(a.n_lower, 0)::BIGINT AS n_lower
 FROM smells s LEFT JOIN a ON a.smell = s.smell"""
 
+REMIX_SMELL_INHERITANCE_SQL = f"""WITH {STUDY_CTES},
+pairs AS (
+  SELECT s.smell, {_case_value('c.').replace('CASE smell', 'CASE s.smell')} AS cv, {_case_value('p.').replace('CASE smell', 'CASE s.smell')} AS pv
+  FROM ana c JOIN ana p ON p._id = c.original CROSS JOIN smells s
+  WHERE c.original IS NOT NULL AND c.original <> c._id
+),
+n AS (SELECT count(*) AS n FROM ana c JOIN ana p ON p._id = c.original WHERE c.original IS NOT NULL AND c.original <> c._id),
+a AS (SELECT smell, count(*) FILTER (WHERE pv > 0) AS p, count(*) FILTER (WHERE pv > 0 AND cv > 0) AS k,
+             count(*) FILTER (WHERE coalesce(pv > 0, false) = false AND cv > 0) AS g FROM pairs GROUP BY smell)
+SELECT s.smell, n.n::BIGINT AS n_pairs, coalesce(a.p, 0)::BIGINT AS n_parent_has, coalesce(a.k, 0)::BIGINT AS n_kept,
+       coalesce(a.k, 0)::DOUBLE / nullif(coalesce(a.p, 0), 0) AS kept_share,
+       coalesce(a.g, 0)::DOUBLE / nullif(n.n - coalesce(a.p, 0), 0) AS gained_share
+FROM smells s CROSS JOIN n LEFT JOIN a ON a.smell = s.smell"""
+
 SIZE_MASTERY_CUBE_SQL = f"""WITH {STUDY_CTES}
 SELECT size_level, mastery_level, count(*)::BIGINT AS n_projects, avg(n_smells) AS mean_smells, avg(bloc) AS mean_bloc
 FROM ori GROUP BY CUBE (size_level, mastery_level)"""
@@ -357,6 +371,7 @@ STUDY_SQL: dict[str, str] = {
     "smell_profile_by_creator": SMELL_PROFILE_BY_CREATOR_SQL,
     "remix_vs_original_smells": REMIX_VS_ORIGINAL_SMELLS_SQL,
     "size_mastery_cube": SIZE_MASTERY_CUBE_SQL,
+    "remix_smell_inheritance": REMIX_SMELL_INHERITANCE_SQL,
     "top_smelly_originals": TOP_SMELLY_ORIGINALS_SQL,
     "smell_cooccurrence": SMELL_COOCCURRENCE_SQL,
     "mastery_smell_correlation": MASTERY_SMELL_CORRELATION_SQL,

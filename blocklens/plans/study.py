@@ -244,6 +244,39 @@ class Study:
         )
         return wide.select(F.explode(entries).alias("_e")).select("_e.*")
 
+    def remix_smell_inheritance(self) -> DataFrame:
+        """Per smell, over analysed remixes whose parent is analysed: how many parents
+        have the smell (measure above zero), how many of their remixes keep it, and
+        how often remixes of parents without it show it anyway.  A null measure is
+        absent, as in prevalence."""
+        child = asm.remixes(self.analysed).select(F.col("original").alias("_parent"), *[F.col(s).alias(f"c_{s}") for s in self.smells])
+        parent = self.analysed.select(F.col("_id").alias("_parent"), *[F.col(s).alias(f"p_{s}") for s in self.smells])
+        pairs = child.join(parent, "_parent", "inner")
+        aggs = [F.count(F.lit(1)).alias("_pairs")]
+        for s in self.smells:
+            has_p, has_c = F.coalesce(F.col(f"p_{s}") > 0, F.lit(False)), F.coalesce(F.col(f"c_{s}") > 0, F.lit(False))
+            aggs += [
+                F.count_if(has_p).alias(f"_p_{s}"),
+                F.count_if(has_p & has_c).alias(f"_k_{s}"),
+                F.count_if(~has_p & has_c).alias(f"_g_{s}"),
+            ]
+        wide = pairs.agg(*aggs)
+        entries = F.array(
+            *[
+                F.struct(F.lit(s).alias("smell"), F.col(f"_p_{s}").alias("p"), F.col(f"_k_{s}").alias("k"), F.col(f"_g_{s}").alias("g"))
+                for s in self.smells
+            ]
+        )
+        long = wide.select("_pairs", F.explode(entries).alias("_e"))
+        return long.select(
+            F.col("_e.smell").alias("smell"),
+            F.col("_pairs").cast("bigint").alias("n_pairs"),
+            F.col("_e.p").cast("bigint").alias("n_parent_has"),
+            F.col("_e.k").cast("bigint").alias("n_kept"),
+            F.try_divide(F.col("_e.k").cast("double"), F.col("_e.p").cast("double")).alias("kept_share"),
+            F.try_divide(F.col("_e.g").cast("double"), (F.col("_pairs") - F.col("_e.p")).cast("double")).alias("gained_share"),
+        )
+
     def size_mastery_cube(self) -> DataFrame:
         return (
             self.originals.cube(*SEGMENT)
@@ -436,6 +469,10 @@ def remix_vs_original_smells(spark, location):
     return _study(spark, location, materialize=True).remix_vs_original_smells()
 
 
+def remix_smell_inheritance(spark, location):
+    return _study(spark, location, materialize=True).remix_smell_inheritance()
+
+
 def size_mastery_cube(spark, location):
     return _study(spark, location).size_mastery_cube()
 
