@@ -9,7 +9,8 @@ from blocklens.operators.current import latest_per_key
 from blocklens.schemas import MASTERY_FIELDS, SUB_SCORES, parse_ddl, schema_of
 from blocklens.session import work_location
 from blocklens.sources import versioned
-from blocklens.sources.bson import decode_to_schema, read_bson, write_bson
+from blocklens.sources.bson import decode_to_schema, read_bson, read_bson_documents, write_bson
+from blocklens.sources.collections import to_pairs
 from blocklens.sources.collections import read_table
 
 # Shape of a re-assessed creator document in a dump.
@@ -113,3 +114,11 @@ def bson_roundtrip_job(spark: SparkSession, creators: DataFrame, target: str) ->
 
 def bson_export_roundtrip(spark: SparkSession, location: str) -> DataFrame:
     return bson_roundtrip_job(spark, read_table(spark, location, "creators"), work_location(spark, "bson-export"))
+
+
+def bson_keyed_scan(spark: SparkSession, location: str) -> DataFrame:
+    """Export creators as (key, value) pairs to BSON dump files and scan them back
+    as pairs keyed by _id."""
+    target = work_location(spark, "bson-keyed")
+    write_bson(to_pairs(read_table(spark, location, "creators").select("_id", "mastery", "assessed_at")), target, key="key")
+    return read_bson_documents(spark, target, schema_of("creators"), keyed=True)

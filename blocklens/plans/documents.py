@@ -124,6 +124,15 @@ def collection_roundtrip(spark: SparkSession, location: str, fmt: str = "json",
     return read_collection(spark, target, fmt=fmt, schema=schema_of("metrics"), options=opts)
 
 
+def keyed_collection_scan(spark: SparkSession, location: str, fmt: str = "json") -> DataFrame:
+    """Write metrics to a document collection and scan it back as (key, value) pairs,
+    the key being each document's _id."""
+    opts = {"timestampFormat": JSON_TIME_FORMAT} if fmt == "json" else {}
+    target = work_location(spark, "keyed-collection")
+    write_collection(read_table(spark, location, "metrics"), target, fmt=fmt, options=opts)
+    return read_collection(spark, target, fmt=fmt, schema=schema_of("metrics"), options=opts, keyed=True)
+
+
 def results_roundtrip(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
     """Publish smell_prevalence twice under its name and read it back."""
     target = work_location(spark, "results")
