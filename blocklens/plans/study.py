@@ -191,7 +191,11 @@ class Study:
         )
 
     def prevalence_by_year(self) -> DataFrame:
-        dated = self.originals.where(F.col("created").isNotNull()).withColumn("created_year", F.year("created").cast("int"))
+        # Calendar year in UTC, whatever the session's time zone.
+        zone = self.originals.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+        dated = self.originals.where(F.col("created").isNotNull()).withColumn(
+            "created_year", F.year(F.to_utc_timestamp("created", zone)).cast("int")
+        )
         return agg.prevalence(dated, self.smells, by=["created_year"]).select("created_year", "smell", "n_found", "n", "pct")
 
     def smell_profile_by_creator(self) -> DataFrame:
