@@ -80,7 +80,11 @@ def parse_legacy(docs: DataFrame, column: str = "doc") -> DataFrame:
             else:
                 fields.append(src_l.getField(f.name).alias(f.name))
         smells[name] = F.when(src_l.isNull(), F.lit(None).cast(want)).otherwise(F.struct(*fields))
-    when = F.expr("try_cast(_l.analyzedAt.`$date` AS timestamp)")
+    # ISO-8601 text; one without a zone designator is read as UTC.
+    stamp_text = F.col("_l.analyzedAt.`$date`")
+    parsed_time = F.expr("try_cast(_l.analyzedAt.`$date` AS timestamp)")
+    zone = docs.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+    when = F.when(stamp_text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"), parsed_time).otherwise(F.to_utc_timestamp(parsed_time, zone))
     out = parsed.select(
         "*",
         pid.alias("_id"),

@@ -68,3 +68,16 @@ def test_merge_prefers_reports_at_equal_time(spark):
     assert again == merged
     diff = {r.smell: r for r in detector_diff(cur, old.where(F.col("_id") == 1)).collect()}
     assert (diff["US"].n_pairs, diff["US"].n_equal, diff["US"].mean_diff) == (1, 0, -1.0)
+
+
+def test_legacy_dates_without_zone_are_utc(spark):
+    lines = [("c.json", 1, '{"_id": 1, "analyzedAt": {"$date": "2016-07-08T02:40:15"}}'), ("c.json", 2, '{"_id": 2, "analyzedAt": {"$date": "2016-07-08T02:40:15Z"}}')]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        imported, _ = import_legacy(spark.createDataFrame(lines, "source_file string, line_no bigint, doc string"))
+        micros = {r._id: r.m for r in imported.select("_id", F.unix_micros("analyzed_at").alias("m")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    expected = int(dt.datetime(2016, 7, 8, 2, 40, 15, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert micros == {1: expected, 2: expected}
