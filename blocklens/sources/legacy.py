@@ -84,7 +84,7 @@ def parse_legacy(docs: DataFrame, column: str = "doc") -> DataFrame:
     stamp_text = F.col("_l.analyzedAt.`$date`")
     parsed_time = F.expr("try_cast(_l.analyzedAt.`$date` AS timestamp)")
     zone = docs.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-    when = F.when(stamp_text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"), parsed_time).otherwise(F.to_utc_timestamp(parsed_time, zone))
+    when = F.when(stamp_text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"), parsed_time).otherwise(F.from_utc_timestamp(parsed_time, zone))
     out = parsed.select(
         "*",
         pid.alias("_id"),
