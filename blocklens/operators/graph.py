@@ -101,9 +101,15 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
 
     for _ in range(max_rounds):
         nxt = _cut(small_star(_cut(large_star(e))))
-        changed = nxt.join(e, ["u", "v"], "left_anti").isEmpty() and e.join(nxt, ["u", "v"], "left_anti").isEmpty()
+        # One job compares the edge sets: an edge on one side only means a change.
+        differs = (
+            nxt.withColumn("_new", F.lit(True))
+            .join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+        )
+        stable = differs.isEmpty()
         e = nxt
-        if changed:
+        if stable:
             break
     label = e.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
     sizes = label.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
