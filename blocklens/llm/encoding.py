@@ -2,7 +2,7 @@
 
 Most texts repeat the same words.  Where a tokenizer treats the pieces between
 spaces independently, a worker encodes each distinct piece once, keeps its ids and
-joins them.  The pieces a batch lacks are encoded together in a few library calls.
+joins them.
 Texts outside the characters for which this is known to hold, texts with special
 strings, and all texts of other tokenizers go to the library whole.
 """
@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-MAX_PIECES = 800_000
-PIECES_PER_CALL = 20_000
+MAX_PIECES = 600_000
 
 # Latin letters, digits, ASCII and general punctuation; of the white space only
 # blank and line feed.  NFC leaves them alone and their classes are old and stable.
@@ -39,6 +39,25 @@ def _kind(spec: dict) -> str | None:
     return "dropped" if lowered and words else None
 
 
+def _byte_symbols() -> dict[int, str]:
+    """The printable stand-in of every byte in byte-level vocabularies.
+
+    Printable Latin-1 characters stand for themselves, the other bytes in order for
+    the characters from U+0100 on.
+    """
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in own]
+    return {b: chr(b) for b in own} | {b: chr(0x100 + i) for i, b in enumerate(others)}
+
+
+BYTE_SYMBOLS = _byte_symbols()
+
+
+def _as_symbols(text: str) -> str:
+    """A text in the alphabet of byte-level vocabularies."""
+    return text if text.isascii() and text.isalpha() else text.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+
+
 class Encoder:
     """Token ids of texts, as the library gives them without added special tokens.
 
@@ -57,6 +76,8 @@ class Encoder:
         self.lengths = lengths
         self.frequent = frequent or {}
         self.pieces = dict(self.frequent)
+        self.words: dict = {}
+        self.join = sum if lengths else b"".join
 
     def _whole(self, text: str) -> bytes | int:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -76,20 +97,27 @@ class Encoder:
         return parts
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces together; a token belongs to the piece in which it starts."""
-        for piece in [p for p in pieces if p[:1] == "\0"]:
-            self.pieces[piece] = self._whole(piece[1:])
-        pieces = [p for p in pieces if p[:1] != "\0"]
-        for low in range(0, len(pieces), PIECES_PER_CALL):
-            part = pieces[low : low + PIECES_PER_CALL]
-            found = self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
-            at = np.fromiter((s for s, _ in found.offsets), np.int64, len(found))
-            cuts = np.searchsorted(at, np.cumsum([0, *(len(p) + 1 for p in part)]))
-            if self.lengths:
-                self.pieces.update(zip(part, np.diff(cuts).tolist()))
+        """Store the ids of new pieces, put together from those of the words in them."""
+        lead = "\u0120" if self.kind == "kept" else ""
+        if len(self.words) > MAX_PIECES:
+            self.words = {}
+        words, tokenize = self.words, self.tokenizer.model.tokenize
+        for piece in pieces:
+            if piece.isalpha():
+                parts = [lead + _as_symbols(piece)]
+            elif piece[:-1].isalpha():
+                parts = [lead + _as_symbols(piece[:-1]), _as_symbols(piece[-1])]
             else:
-                raw, ends = np.array(found.ids, "<u4").tobytes(), (cuts * 4).tolist()
-                self.pieces.update(zip(part, (raw[a:b] for a, b in zip(ends, ends[1:]))))
+                plain = piece[1:] if piece[:1] == "\0" else " " + piece if lead else piece
+                parts = [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
+            found = []
+            for word in parts:
+                value = words.get(word)
+                if value is None:
+                    ids = [t.id for t in tokenize(word)]
+                    value = words[word] = len(ids) if self.lengths else struct.pack(f"<{len(ids)}I", *ids)
+                found.append(value)
+            self.pieces[piece] = found[0] if len(found) == 1 else self.join(found)
 
     def encode(self, texts: list[str | None]) -> list:
         """Ids (or their number) of each text; a null counts as an empty text."""
@@ -102,8 +130,7 @@ class Encoder:
             self._learn(list({p for i in gaps for p, v in zip(split[i], found[i]) if v is None}))
             for i in gaps:
                 found[i] = list(map(self.pieces.__getitem__, split[i]))
-        join = sum if self.lengths else b"".join
-        return [self._whole(t) if v is None else join(v) for t, v in zip(texts, found)]
+        return [self._whole(t) if v is None else self.join(v) for t, v in zip(texts, found)]
 
 
 def frequent_lengths(spec: str) -> dict[str, int]:

@@ -66,18 +66,24 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> Non
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document's ids with ``start``, the number of ids in all documents before it.
+    """The rows of token files: doc_id, part, place, n_tokens and ids."""
+    return spark.read.schema("doc_id long, part int, place long, n_tokens long, ids array<int>").orc(path)
 
-    The totals of the parts come from the column of counts alone; ids are read once.
+
+def with_starts(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``start``, the number of ids in all documents before a row.
+
+    ``rows`` are those of ``files`` or what was computed from them, with part, place and
+    n_tokens.  The totals of the parts come from the column of counts alone.
     """
-    rows = spark.read.schema("doc_id long, part int, place long, n_tokens long, ids array<int>").orc(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return rows.join(parts, "part")
+    parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    order = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.join(parts, "part").withColumn("start", F.col("base") + F.coalesce(F.sum("n_tokens").over(order), F.lit(0))).drop("base")
 
 
-def token_digests(rows: DataFrame) -> DataFrame:
-    """doc_id, start, n_tokens and the crc32 of each document's ids, as read from token files."""
+def token_digests(files: DataFrame) -> DataFrame:
+    """doc_id, start, n_tokens and the crc32 of each document's ids, from the rows of token files."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,10 +92,8 @@ def token_digests(rows: DataFrame) -> DataFrame:
             sums = pa.array([zlib.crc32(raw[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sums], [*batch.schema.names[:-1], "ids_crc32"])
 
-    order = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    short = rows.select("doc_id", "part", "place", "base", "n_tokens", "ids").mapInArrow(digest, "doc_id long, part int, place long, base long, n_tokens long, ids_crc32 long")
-    start = F.col("base") + F.coalesce(F.sum("n_tokens").over(order), F.lit(0))
-    return short.select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
+    rows = files.select("doc_id", "part", "place", "n_tokens", "ids").mapInArrow(digest, "doc_id long, part int, place long, n_tokens long, ids_crc32 long")
+    return with_starts(rows, files).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def document_token_files(spark: SparkSession, location: str) -> DataFrame:
