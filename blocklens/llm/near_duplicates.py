@@ -6,9 +6,10 @@ which makes the share of equal slots a better estimate of similarity than indepe
 hashes, and a document is done as soon as no later rank can lower a slot.
 
 Documents that agree in a band of slots are candidates.  In each band's bucket the
-members are compared with one pivot, not with each other, on their full shingle sets;
-links join them into components.  Buckets that still hold several components get
-other pivots until nothing new is found.
+members are first compared with one pivot, not with each other, on their full shingle
+sets; links join them into components, which settles large groups of copies.  In the
+buckets that still hold several components, members of different ones are compared in
+blocks of bounded size, and only links that join components leave a task.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from blocklens.session import table_path
 SLOTS = 128
 ROWS_PER_BAND = 4
 RANK_BITS = np.uint64(48)
+BLOCK_ROWS = 500
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +126,56 @@ def _similar(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+def _blocks(members: DataFrame, rows: int) -> DataFrame:
+    """Deal the buckets with several components into blocks in which all their pairs meet.
+
+    A bucket's members are those of its smallest component and the others, each cut into
+    chunks of about ``rows``.  Chunks of others meet all chunks; those of the smallest
+    component, which may be a huge group of copies, only meet others.
+    """
+    counts = members.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("high"))
+    split = members.join(stored(counts.where("main < high").select("bucket", "main"), "open-buckets"), "bucket").withColumn("own", F.col("component") == F.col("main"))
+    sizes = split.groupBy("bucket").agg(*(F.greatest(F.ceil(F.count_if(c) / rows), F.lit(1)).cast("int").alias(n) for n, c in (("mains", F.col("own")), ("others", ~F.col("own")))))
+    dealt = split.join(stored(sizes, "block-counts"), "bucket")
+    at = F.pmod(F.xxhash64("a"), F.when(F.col("own"), F.col("mains")).otherwise(F.col("others"))).cast("int")
+    numbers = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    with_main = F.transform(numbers("mains"), lambda i: F.struct(F.lit(True).alias("main"), i.alias("i"), at.alias("j")))
+    among = F.when(F.col("others") > 1, F.transform(numbers("others"), lambda k: F.struct(F.lit(False).alias("main"), F.least(k, at).alias("i"), F.greatest(k, at).alias("j"))))
+    places = F.when(F.col("own"), F.transform(numbers("others"), lambda j: F.struct(F.lit(True).alias("main"), at.alias("i"), j.alias("j")))).otherwise(
+        F.concat(with_main, F.coalesce(among, F.array().cast("array<struct<main:boolean,i:int,j:int>>")))
+    )
+    return dealt.select("a", "component", F.explode(places).alias("place"), "bucket").select("a", "component", F.xxhash64("bucket", "place").alias("block"))
+
+
+def _joining_links(blocks: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between components, from all pairs of each block (block, a, component, text)."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, group = table["a"].to_numpy(), np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+        data, offsets = arrays.text_bytes(table["text"].combine_chunks())
+        text, value = shingles(data, offsets, size)
+        value = np.unique(value, return_inverse=True)[1]
+        sizes = np.bincount(text, minlength=len(ids))
+        ends, found = np.cumsum(sizes), []
+        has = np.zeros(len(value) + 1, bool)
+        for i in range(len(ids) - 1):
+            if (group[i + 1 :] == group[i]).all():
+                continue
+            own = value[ends[i] - sizes[i] : ends[i]]
+            has[own] = True
+            both = np.add.reduceat(has[value[ends[i] :]], ends[i:-1] - ends[i], dtype=np.int64)
+            has[own] = False
+            alike = 100 * both >= percent * (sizes[i] + sizes[i + 1 :] - both)
+            for j in np.flatnonzero(alike & (group[i + 1 :] != group[i])) + i + 1:
+                if group[j] != group[i]:
+                    found.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+                    group[group == group[j]] = group[i]
+        return pa.table({"a": pa.array([int(a) for a, _ in found], pa.int64()), "b": pa.array([int(b) for _, b in found], pa.int64())})
+
+    return blocks.select("block", "a", "component", "text").groupBy("block").applyInArrow(compare, "a long, b long").distinct()
+
+
+def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The component of every document under links of at least ``percent`` similarity.
 
     Similarity is the share of common shingles (``size`` lower-cased words) in the union
@@ -136,44 +187,28 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 75) ->
     Columns: doc_id, n_shingles, component_id (the smallest id in the component), kept
     (true for that document).
     """
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    texts = docs.select(F.col("doc_id").alias("a"), "text").where(F.col("doc_id").isNotNull())
     signed = stored(_signatures(docs, size), "signatures")
     full = signed.where("n_shingles > 0 and doc_id is not null")
     classes = stored(full.groupBy("k1", "k2").agg(F.min("doc_id").alias("class_id"), F.min_by("bands", "doc_id").alias("bands")), "shingle-sets")
     rows = classes.select("class_id", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = stored(rows.join(shared, "bucket").select("bucket", F.col("class_id").alias("a"), F.col("class_id").alias("component")), "buckets")
-    links = tested = None
-    turn = 0
-    while True:
-        # The first pivots are the smallest ids; later ones are drawn anew in every round.
-        rank = F.col("a") if turn == 0 else F.xxhash64("a", F.lit(turn))
-        pivots = members.groupBy("bucket").agg(F.min(F.struct(rank.alias("rank"), F.col("a").alias("b"), F.col("component").alias("other"))).alias("p"), F.min("component").alias("low"), F.max("component").alias("high"))
-        pivots = stored(pivots.where("low < high").select("bucket", "p.b", "p.other"), "pivots")
-        pairs = members.join(pivots, "bucket").where("component != other").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        one, two = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-        new = stored(_similar(pairs.join(one, "a").join(two, "b"), size, percent), "links")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        if new.isEmpty():
-            if turn:
-                break
-        else:
-            links = new if links is None else links.unionByName(new)
-            labels = stored(connected_components(links).select(F.col("node").alias("a"), F.col("component").alias("joined")), "components")
-            members = stored(members.join(labels, "a", "left").select("bucket", "a", F.coalesce("joined", "component").alias("component")), "buckets")
-        turn += 1
-    found = signed.join(classes.select("k1", "k2", "class_id"), ["k1", "k2"], "left")
-    component = F.col("class_id")
-    if links is not None:
-        found = found.join(labels.withColumnRenamed("a", "class_id"), "class_id", "left")
-        component = F.coalesce("joined", "class_id")
-    component = F.when(F.col("doc_id").isNull(), None).when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(component)
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("class_id").alias("b")).where("n > 1").select("bucket", "b")
+    members = stored(rows.join(shared, "bucket").select("bucket", F.col("class_id").alias("a"), "b"), "buckets")
+    pairs = stored(members.where("a != b").select("a", "b").distinct(), "pairs")
+    both = pairs.join(texts.withColumnRenamed("text", "text_a"), "a").join(texts.select(F.col("a").alias("b"), F.col("text").alias("text_b")), "b")
+    links = stored(_similar(both, size, percent), "links")
+
+    def labelled(edges: DataFrame) -> DataFrame:
+        return stored(connected_components(edges).select(F.col("node").alias("a"), F.col("component").alias("joined")), "components")
+
+    labels = labelled(links)
+    members = members.join(labels, "a", "left").select("bucket", "a", F.coalesce("joined", "a").alias("component"))
+    more = stored(_joining_links(_blocks(stored(members, "members"), block_rows).join(texts, "a"), size, percent), "more-links")
+    if not more.isEmpty():
+        labels = labelled(more.unionByName(labels.select("a", F.col("joined").alias("b"))))
+    found = signed.join(classes.select("k1", "k2", "class_id"), ["k1", "k2"], "left").join(labels.withColumnRenamed("a", "class_id"), "class_id", "left")
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("joined", "class_id"))
+    return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
