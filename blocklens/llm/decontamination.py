@@ -80,7 +80,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     none = F.array(F.struct(F.lit(0).alias("g"), F.lit(0).cast("long").alias("hash"), F.lit(0).alias("begin"), F.array().cast("array<string>").alias("near")))
     cuts = words.select("doc_id", "row", F.size("words").alias("n_words"), F.inline(F.concat(none, *[cut(g) for g in blocks])))
     known = [windows.where(F.col("n").isin(ns)).select(F.lit(g).alias("g"), F.explode(_runs("window", g)).alias("run")).select("g", F.xxhash64("run").alias("hash")) for g, ns in blocks.items()]
-    start = docs.sparkSession.createDataFrame([(0, 0)], "g int, hash long")
+    start = docs.sparkSession.range(1).select(F.lit(0).alias("g"), F.lit(0).cast("long").alias("hash"))
     found = cuts.join(_small(reduce(DataFrame.unionByName, known, start).distinct()), ["g", "hash"], "left_semi")
 
     def attempts(g: int, n: int) -> Column:
