@@ -236,7 +236,8 @@ def least_squares_two(df: DataFrame, y_cols: Sequence[str], a: str, b: str, name
     The fit uses centred second moments (``var_pop``/``covar_pop``, numerically stable
     one-pass aggregates) and solves the 2x2 normal equations in closed form; no data
     leaves the executors except one row of moments per fit.  Coefficients are null
-    when the solution is not unique (a singular moment matrix).
+    when the solution is not unique (a singular moment matrix); r_squared is null only
+    when y does not vary.
     Columns: smell, n_rows, intercept, coef_a, coef_b, r_squared.
     """
     names = list(names) if names is not None else list(y_cols)
@@ -276,7 +277,13 @@ def least_squares_two(df: DataFrame, y_cols: Sequence[str], a: str, b: str, name
         F.when(unique, coef_b).alias("coef_b"),
     )
     intercept = F.col("my") - F.col("coef_a") * F.col("ma") - F.col("coef_b") * F.col("mb")
-    explained = F.col("coef_a") * F.col("say") + F.col("coef_b") * F.col("sby")
+    # Without a unique solution the fitted values are still defined, by one variable alone.
+    explained = (
+        F.when(unique, F.col("coef_a") * F.col("say") + F.col("coef_b") * F.col("sby"))
+        .when(F.col("saa") > 0, F.col("say") * F.col("say") / F.col("saa"))
+        .when(F.col("sbb") > 0, F.col("sby") * F.col("sby") / F.col("sbb"))
+        .otherwise(0.0)
+    )
     r2 = F.when(F.col("syy") > 0, F.lit(1.0) - (F.col("syy") - explained) / F.col("syy"))
     return m.select(
         "smell",
@@ -284,5 +291,5 @@ def least_squares_two(df: DataFrame, y_cols: Sequence[str], a: str, b: str, name
         intercept.alias("intercept"),
         "coef_a",
         "coef_b",
-        F.when(F.col("coef_a").isNotNull(), r2).alias("r_squared"),
+        r2.alias("r_squared"),
     )

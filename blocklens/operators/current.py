@@ -16,8 +16,8 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
-    The choice is made with ``max_by`` inside a hash aggregate, so each task keeps
-    one candidate per key before the shuffle (map-side combine); a key that holds a
+    The choice is made with ``max_by`` in an aggregate that combines before its
+    shuffle, so each task keeps one candidate per key before the shuffle (map-side combine); a key that holds a
     large share of all rows is collapsed before it reaches a single reducer.
     ``order`` may be several columns; they are compared left to right with nulls
     lowest, so a null order value loses to any known one but still yields a row.

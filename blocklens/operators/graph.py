@@ -1,13 +1,18 @@
 """Graph operators over the remix links, as iterative DataFrame jobs.
 
-Each loop runs a bounded number of join rounds, counts what changed (one small
-action per round) and cuts the lineage of its state with ``DataFrame.checkpoint``
-into the session's checkpoint folder, so a lost executor recomputes at most one
-round.
+Each loop runs join rounds until nothing changes and cuts the lineage of its state with
+``DataFrame.checkpoint`` into the session's checkpoint folder, so a lost executor
+recomputes at most one round.  A loop that reaches its safety limit raises an error; no
+unfinished result is returned.
+
+Aggregates are materialised before they are joined: Spark splits a hot key of a join only
+if both sides are plain shuffles.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,20 +43,19 @@ def trace_roots(links: DataFrame, node: str = "_id", parent: str = "original", m
         F.when(F.col("p").isNotNull(), F.lit(0)).alias("depth"),
     )
     pending = base.where(F.col("p").isNotNull() & (F.col("p") != F.col("id"))).select("id", F.col("p").alias("nxt"), F.lit(1).alias("d"))
-    resolved, pending = _cut(resolved), _cut(pending)
-    rounds = 0
-    while True:
-        n_pending = pending.count()
-        if n_pending == 0 or rounds >= max_rounds:
-            break
+    parts, pending = [_cut(resolved)], _cut(pending)
+    known, rounds = parts[0], 0
+    while not pending.isEmpty():
+        if rounds == max_rounds:
+            raise RuntimeError(f"remix chains are not resolved after {max_rounds} rounds")
         # One lookup table: what every node is known to lead to so far.
-        state = resolved.select(
+        state = known.select(
             "id", F.lit(True).alias("done"), "status", "root_id", "depth", F.lit(None).cast(pending.schema["nxt"].dataType).alias("nxt"), F.lit(None).cast("int").alias("d")
         ).unionByName(
-            pending.select("id", F.lit(False).alias("done"), F.lit(None).cast("string").alias("status"), F.lit(None).cast(resolved.schema["root_id"].dataType).alias("root_id"), F.lit(None).cast("int").alias("depth"), "nxt", "d")
+            pending.select("id", F.lit(False).alias("done"), F.lit(None).cast("string").alias("status"), F.lit(None).cast(known.schema["root_id"].dataType).alias("root_id"), F.lit(None).cast("int").alias("depth"), "nxt", "d")
         )
         s = state.select(*[F.col(c).alias(f"s_{c}") for c in state.columns])
-        step = pending.join(s, pending["nxt"] == s["s_id"], "left")
+        step = _cut(pending.join(s, pending["nxt"] == s["s_id"], "left"))
         chained = F.col("s_status").isin("original", "remix")
         finished = step.where(F.col("s_id").isNull() | F.col("s_done")).select(
             "id",
@@ -59,16 +63,14 @@ def trace_roots(links: DataFrame, node: str = "_id", parent: str = "original", m
             F.when(chained, F.col("s_root_id")).alias("root_id"),
             F.when(chained, F.col("d") + F.col("s_depth")).alias("depth"),
         )
-        still = step.where(F.col("s_id").isNotNull() & ~F.col("s_done")).select("id", F.col("s_nxt").alias("nxt"), (F.col("d") + F.col("s_d")).alias("d"))
-        finished = _cut(finished)
-        new_pending = _cut(still)
+        pending = step.where(F.col("s_id").isNotNull() & ~F.col("s_done")).select("id", F.col("s_nxt").alias("nxt"), (F.col("d") + F.col("s_d")).alias("d"))
         rounds += 1
         if finished.isEmpty():
             # Nothing reached a known node: every remaining chain loops.
-            pending = new_pending
             break
-        resolved = _cut(resolved.unionByName(finished))
-        pending = new_pending
+        parts.append(finished)
+        known = reduce(DataFrame.unionByName, parts)
+    resolved = known
     cycles = pending.select("id", F.lit("cycle").alias("status"), F.lit(None).cast(resolved.schema["root_id"].dataType).alias("root_id"), F.lit(None).cast("int").alias("depth"))
     out = resolved.unionByName(cycles)
     return out.select(F.col("id").alias(node), "root_id", F.col("depth").cast("int").alias("depth"), "status")
@@ -87,30 +89,31 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_round
         return x.unionByName(x.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
     def large_star(x: DataFrame) -> DataFrame:
-        m = x.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        m = _cut(x.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")))
         return sym(x.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")))
 
     def small_star(x: DataFrame) -> DataFrame:
         low = x.where(F.col("v") < F.col("u"))
-        m = low.groupBy("u").agg(F.min("v").alias("m"))
+        m = _cut(low.groupBy("u").agg(F.min("v").alias("m")))
         linked = low.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         own = m.select("u", F.col("m").alias("v"))
         # Nodes with no smaller neighbour keep their edges to larger ones.
         keep = x.join(m.select("u"), "u", "left_anti").where(F.col("v") > F.col("u"))
         return sym(linked.unionByName(own).unionByName(keep))
 
-    for _ in range(max_rounds):
-        nxt = _cut(small_star(_cut(large_star(e))))
-        # One job compares the edge sets: an edge on one side only means a change.
-        differs = (
-            nxt.withColumn("_new", F.lit(True))
-            .join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-            .where(F.col("_new").isNull() | F.col("_old").isNull())
-        )
-        stable = differs.isEmpty()
-        e = nxt
-        if stable:
+    def digest(x: DataFrame) -> tuple:
+        """Number and hash sum of the edges; equal for equal edge sets."""
+        return tuple(x.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+    before, rounds = digest(e), 0
+    while before[0]:
+        if rounds == max_rounds:
+            raise RuntimeError(f"components are not complete after {max_rounds} rounds")
+        e = _cut(small_star(_cut(large_star(e))))
+        after, rounds = digest(e), rounds + 1
+        if after == before:
             break
+        before = after
     label = e.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
     sizes = label.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return label.join(sizes, "component").select(F.col("u").alias("node"), "component", F.col("size").cast("bigint"))
@@ -126,7 +129,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
     nodes = _cut(e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct())
-    out_w = e.groupBy("u").agg(F.sum("w").alias("w_out"))
+    out_w = _cut(e.groupBy("u").agg(F.sum("w").alias("w_out")))
     norm = _cut(e.join(out_w, "u").select("u", "v", (F.col("w") / F.col("w_out")).alias("p")))
     n = nodes.agg(F.count(F.lit(1)).alias("n"))
     has_out = out_w.select(F.col("u").alias("node"), F.lit(True).alias("has_out"))
@@ -151,5 +154,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             if delta is None or delta < tol:
                 break
             snapshot = cur
+    else:
+        raise RuntimeError(f"scores have not converged after {max_iter} steps")
     total = cur.agg(F.sum("s").alias("t"))
     return cur.crossJoin(F.broadcast(total)).select("node", (F.col("s") / F.col("t")).alias("score"))

@@ -31,12 +31,13 @@ def _basic(df: DataFrame) -> DataFrame:
 def data_quality_audit(metadata: DataFrame, reports: DataFrame, metrics: DataFrame, creators: DataFrame) -> DataFrame:
     """One row per (table_name, check_name) with the number of offending rows."""
     meta_ids = _ids(metadata)
-    creator_ids = creators.select(F.col("_id").alias("creator")).distinct()
+    creator_ids = creators.select(F.col("_id").alias("creator"))
 
+    # Anti joins need no distinct right side, and without one Spark can split hot keys.
     unknown = metadata.where(F.col("creator").isNotNull()).join(creator_ids, "creator", "left_anti")
     dangling = (
         metadata.where(F.col("original").isNotNull() & (F.col("original") != F.col("_id")))
-        .join(meta_ids.withColumnRenamed("_id", "original"), "original", "left_anti")
+        .join(metadata.select(F.col("_id").alias("original")), "original", "left_anti")
     )
     meta_row = (
         _basic(metadata)
@@ -89,7 +90,8 @@ def missing_collections(metadata: DataFrame, reports: DataFrame, metrics: DataFr
     current = latest_per_key(metadata, "_id", "crawled_at", ["_id", "creator"])
     r = _ids(reports).withColumn("has_report", F.lit(True))
     m = _ids(metrics).withColumn("has_metrics", F.lit(True))
-    c = creators.select(F.col("_id").alias("creator")).distinct().withColumn("has_creator", F.lit(True))
+    # Creators hold one row per user, so the join with the busy ones stays a plain one.
+    c = creators.select(F.col("_id").alias("creator"), F.lit(True).alias("has_creator"))
     flagged = current.join(r, "_id", "left").join(m, "_id", "left").join(c, "creator", "left")
     out = flagged.select(
         "_id",

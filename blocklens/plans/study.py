@@ -18,7 +18,7 @@ from blocklens.operators import aggregates as agg
 from blocklens.operators import assembly as asm
 from blocklens.operators.calibration import exceedance, thresholds_row, weighted_histogram, weighted_thresholds
 from blocklens.operators.measures import to_long, with_distinct_smells, with_measures
-from blocklens.session import checkpoint_root
+from blocklens.session import checkpoint_root, table_path
 from blocklens.sources.collections import StudyInputs, load_inputs, read_table
 
 SEGMENT = ("size_level", "mastery_level")
@@ -340,7 +340,7 @@ def smell_measure_catalog(reports: DataFrame, catalog: DataFrame) -> DataFrame:
     codes = smell_columns(reports.schema)
     listing = spark.createDataFrame([(i + 1, c, measure_of(c)) for i, c in enumerate(codes)], "ordinal int, smell string, measure string")
     names = catalog.select(F.col("code").alias("smell"), "category", "name")
-    return listing.join(F.broadcast(names), "smell", "left").select("ordinal", "smell", "measure", "category", "name")
+    return listing.join(names, "smell", "left").select("ordinal", "smell", "measure", "category", "name")
 
 
 # ---- named queries over a folder of input tables -------------------------
@@ -414,7 +414,8 @@ def risk_table(spark, location):
 
 
 def smell_measure_catalog_query(spark, location):
-    return smell_measure_catalog(read_table(spark, location, "reports"), read_table(spark, location, "smell_catalog"))
+    # The file's own schema tells which smells the detector reports.
+    return smell_measure_catalog(spark.read.parquet(table_path(location, "reports")), read_table(spark, location, "smell_catalog"))
 
 
 def dead_code_means(spark, location):

@@ -13,16 +13,19 @@ accepts every element type of the specification and rejects malformed bytes.
 from __future__ import annotations
 
 import datetime as _dt
+import io
 import struct
 import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
 
 RAW_SCHEMA = "dump_file string, byte_offset bigint, document binary"
@@ -225,6 +228,9 @@ def encode_document(doc: dict) -> bytes:
 
 # ---- the data source ------------------------------------------------------
 
+SPLIT_BYTES = 64 << 20
+
+
 def _filesystem(path: str):
     import pyarrow.fs as pafs
 
@@ -232,17 +238,43 @@ def _filesystem(path: str):
     return fs, root
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system; one without a scheme lies in Spark's default file system."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    scheme, _, rest = full.partition(":")
+    return full if rest.startswith("//") else f"{scheme}://{rest}"
+
+
 class _FilePartition(InputPartition):
-    def __init__(self, path: str, name: str):
+    """Whole documents of one file, from ``begin`` up to ``end``."""
+
+    def __init__(self, path: str, name: str, begin: int, end: int, size: int):
         super().__init__(path)
         self.path = path
         self.name = name
+        self.begin, self.end, self.size = begin, end, size
 
 
 class _Reader(DataSourceReader):
     def __init__(self, options: dict):
         self.path = options.get("path")
         self.suffix = options.get("suffix", ".bson")
+        self.split_bytes = int(options.get("splitBytes", SPLIT_BYTES))
+
+    def _cuts(self, fs, path: str, size: int) -> list[int]:
+        """Document starts about ``split_bytes`` apart, found by hopping over the length prefixes."""
+        cuts, at = [0], 0
+        if size > self.split_bytes:
+            with fs.open_input_file(path) as fh:
+                while at + 4 <= size:
+                    (length,) = struct.unpack("<i", fh.read_at(4, at))
+                    if length < 5 or at + length > size:
+                        break
+                    if at - cuts[-1] >= self.split_bytes:
+                        cuts.append(at)
+                    at += length
+        return [*cuts, size]
 
     def partitions(self):
         import pyarrow.fs as pafs
@@ -253,24 +285,26 @@ class _Reader(DataSourceReader):
             files = [info]
         else:
             files = [f for f in fs.get_file_info(pafs.FileSelector(root, recursive=True)) if f.type == pafs.FileType.File and f.path.endswith(self.suffix)]
-        return [_FilePartition(f.path, f.path[len(root):].lstrip("/") or f.base_name) for f in sorted(files, key=lambda f: f.path)]
+        out = []
+        for f in sorted(files, key=lambda f: f.path):
+            cuts = self._cuts(fs, f.path, f.size)
+            out += [_FilePartition(f.path, f.path[len(root):].lstrip("/") or f.base_name, a, b, f.size) for a, b in zip(cuts, cuts[1:])]
+        return out
 
     def read(self, partition: _FilePartition) -> Iterator[tuple]:
         fs, _ = _filesystem(self.path)
-        with fs.open_input_stream(partition.path) as fh:
-            data = fh.read()
-        pos, n = 0, len(data)
-        while pos < n:
-            if pos + 4 > n:
-                yield (partition.name, pos, bytes(data[pos:]))
-                return
-            (size,) = struct.unpack_from("<i", data, pos)
-            if size < 5 or pos + size > n:
-                # The rest cannot be split into documents: hand it on as one malformed row.
-                yield (partition.name, pos, bytes(data[pos:]))
-                return
-            yield (partition.name, pos, bytes(data[pos:pos + size]))
-            pos += size
+        with fs.open_input_file(partition.path) as source:
+            source.seek(partition.begin)
+            fh, at = io.BufferedReader(source, 1 << 20), partition.begin
+            while at < partition.end:
+                head = fh.read(4)
+                length = struct.unpack("<i", head)[0] if len(head) == 4 else 0
+                if length < 5 or at + length > partition.size:
+                    # The rest cannot be split into documents: hand it on as one malformed row.
+                    yield (partition.name, at, head + fh.read())
+                    return
+                yield (partition.name, at, head + fh.read(length - 4))
+                at += length
 
 
 class _Commit(WriterCommitMessage):
@@ -331,7 +365,11 @@ class _Writer(DataSourceWriter):
             pass
 
     def abort(self, messages) -> None:
-        return None
+        """Remove the files that this job's finished tasks have written."""
+        fs, root = _filesystem(self.path)
+        for message in messages:
+            if message is not None and message.file:
+                fs.delete_file(f"{root}/{message.file}")
 
 
 class BsonDumpSource(DataSource):
@@ -359,7 +397,7 @@ def register(spark: SparkSession) -> None:
 def read_bson(spark: SparkSession, path: str) -> DataFrame:
     """Raw documents of the dump files under ``path``: dump_file, byte_offset, document."""
     register(spark)
-    return spark.read.format("bson").load(path)
+    return spark.read.format("bson").load(_qualified(spark, path))
 
 
 def read_bson_documents(spark: SparkSession, path: str, schema: T.StructType, keyed: bool = False, key_field: str = "_id") -> DataFrame:
@@ -388,9 +426,7 @@ def write_bson(df: DataFrame, path: str, key: str | None = None) -> None:
     register(spark := df.sparkSession)
     stamps = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))]
     out = df.select(*[F.floor(F.unix_micros(F.col(c)) / 1000).alias(c) if c in stamps else F.col(f"`{c}`") for c in df.columns])
-    fs, root = _filesystem(path)
-    del spark
-    out.write.format("bson").mode("append").option("path", root if "://" not in path else path).option("datetimeFields", ",".join(stamps)).option("jobId", uuid.uuid4().hex[:8]).save()
+    out.write.format("bson").mode("append").option("path", _qualified(spark, path)).option("datetimeFields", ",".join(stamps)).option("jobId", uuid.uuid4().hex[:8]).save()
 
 
 # ---- typed decoding -------------------------------------------------------
@@ -462,15 +498,18 @@ def decode_to_schema(raw: DataFrame, schema: T.StructType, keep: tuple[str, ...]
         kept + [T.StructField(fn, dt) for fn, (_, dt) in zip(flat_names, leaves)] + [T.StructField("error", T.StringType())]
     )
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    # Declared Arrow types keep large integers exact where a batch also has nulls.
+    arrow_schema = to_arrow_schema(out_schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for rec in pdf.itertuples(index=False):
-                r = {k.name: getattr(rec, k.name) for k in kept}
+            for rec in batch.to_pylist():
+                r = {k.name: rec[k.name] for k in kept}
                 values: dict = {}
                 err = None
                 try:
-                    doc = decode_document(rec.document)
+                    doc = decode_document(rec["document"])
                     types = doc.get("\x00types", {})
                     for req in required_strings:
                         if types.get(req) != 0x02:
@@ -483,10 +522,9 @@ def decode_to_schema(raw: DataFrame, schema: T.StructType, keep: tuple[str, ...]
                     r[fn] = values.get(n)
                 r["error"] = err
                 rows.append(r)
-            frame = pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
-            yield frame
+            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    flat = raw.select(*[f.name for f in kept], "document").mapInPandas(decode, out_schema)
+    flat = raw.select(*[f.name for f in kept], "document").mapInArrow(decode, out_schema)
 
     def build(s: T.StructType, prefix: str) -> list:
         cols = []

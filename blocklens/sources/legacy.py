@@ -20,6 +20,10 @@ def _legacy_name(code: str) -> str:
     return code
 
 
+# Texts such as "NaN" are not numbers.
+NUMBERS = {"allowNonNumericNumbers": "false"}
+
+
 def _as_double(dt: T.DataType) -> T.DataType:
     """The same shape with every bigint field read as double (to accept 5.0 for 5)."""
     if isinstance(dt, T.StructType):
@@ -51,8 +55,8 @@ def parse_legacy(docs: DataFrame, column: str = "doc") -> DataFrame:
     parsed = docs.withColumns(
         {
             "_obj": is_json_object(F.col(column)),
-            "_l": F.from_json(text, long_schema),
-            "_d": F.from_json(text, double_schema),
+            "_l": F.from_json(text, long_schema, NUMBERS),
+            "_d": F.from_json(text, double_schema, NUMBERS),
             "_s": F.from_json(text, id_text),
             "_n": F.from_json(text, id_long),
         }

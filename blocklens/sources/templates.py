@@ -17,7 +17,8 @@ def infer_json_schema(spark: SparkSession, lines: DataFrame, column: str, name:
     bigint, fractions as double, nulls as string and mixed numeric arrays as doubles.
     """
     path = work_location(spark, name)
-    lines.select(F.trim(F.col(column)).alias("value")).write.mode("overwrite").text(path)
+    # A raw line break never stands inside a JSON string, so a blank can take its place.
+    lines.select(F.translate(F.trim(F.col(column)), "\r\n", "  ").alias("value")).write.mode("overwrite").text(path)
     return spark.read.json(path).schema
 
 
@@ -63,8 +64,15 @@ def template_leaves(spark: SparkSession, templates: DataFrame) -> DataFrame:
 
 
 def is_json_object(doc: F.Column) -> F.Column:
-    """True when the (trimmed) text parses as a single JSON object."""
-    return F.json_object_keys(F.trim(doc)).isNotNull()
+    """True when the (trimmed) text is one JSON object and nothing else.
+
+    Spark's parser stops at the end of the first value.  Wrapped in brackets and in
+    braces, a text with anything after its object is malformed in at least one of them.
+    """
+    text = F.trim(doc)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    nested = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "x string")
+    return F.coalesce(text.startswith("{") & (F.size(listed) == 1) & nested["x"].isNotNull(), F.lit(False))
 
 
 def conform_documents(docs: DataFrame, column: str, schema: T.StructType) -> DataFrame:

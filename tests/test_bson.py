@@ -7,10 +7,11 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blocklens.plans.creators import bson_roundtrip_job, decode_creator_dump
 from blocklens.schemas import schema_of
-from blocklens.sources.bson import BsonError, Datetime, Int32, decode_document, encode_document, read_bson
+from blocklens.sources.bson import BsonError, Datetime, Int32, decode_document, decode_to_schema, encode_document, read_bson, register
 
 # From the BSON specification: {"hello": "world"} and {"BSON": ["awesome", 5.05, 1986]}.
 HELLO = b"\x16\x00\x00\x00\x02hello\x00\x06\x00\x00\x00world\x00\x00"
@@ -90,3 +91,21 @@ def test_keyed_scan_and_pair_export(spark, tmp_path):
     assert keyed.columns == ["key", "value"]
     assert sorted(r.key for r in keyed.collect()) == sorted(r[0] for r in rows)
     assert sorted(r.value.mastery.total for r in keyed.collect()) == list(range(6))
+
+
+def test_large_integers_stay_exact_next_to_nulls(spark):
+    big = 2**60 + 1
+    docs = [encode_document({"_id": "a", "n": big}), encode_document({"_id": "b", "n": None})]
+    raw = spark.createDataFrame([("f", i, d) for i, d in enumerate(docs)], "dump_file string, byte_offset bigint, document binary").coalesce(1)
+    rows = decode_to_schema(raw, T.StructType().add("_id", "string").add("n", T.LongType())).collect()
+    assert {r["_id"]: r["n"] for r in rows} == {"a": big, "b": None}
+
+
+def test_one_file_is_read_by_several_tasks(spark, tmp_path):
+    docs = [encode_document({"_id": f"user{i}", "n": i}) for i in range(300)]
+    (tmp_path / "one.bson").write_bytes(b"".join(docs) + b"\x40\x00\x00\x00cut off")
+    register(spark)
+    df = spark.read.format("bson").option("splitBytes", "2000").load(str(tmp_path))
+    assert df.rdd.getNumPartitions() > 3
+    rows = sorted(df.collect(), key=lambda r: r.byte_offset)
+    assert [bytes(r.document) for r in rows] == [*docs, b"\x40\x00\x00\x00cut off"]

@@ -78,3 +78,15 @@ def test_pagerank(spark):
     assert sum(got.values()) == pytest.approx(1.0)
     for n in nodes:
         assert got[n] == pytest.approx(s[idx[n]], rel=1e-6)
+
+
+def test_loops_never_return_unfinished_results(spark):
+    chain = spark.createDataFrame([(0, 0)] + [(i, i - 1) for i in range(1, 60)], "_id long, original long")
+    with pytest.raises(RuntimeError):
+        trace_roots(chain, max_rounds=2)
+    edges = chain.selectExpr("_id as a", "original as b")
+    with pytest.raises(RuntimeError):
+        connected_components(edges, max_rounds=1)
+    with pytest.raises(RuntimeError):
+        pagerank(chain.selectExpr("_id as src", "original as dst", "1.0 as w"), max_iter=1)
+    assert connected_components(edges.limit(0)).count() == 0
