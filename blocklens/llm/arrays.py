@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from blocklens.llm.work import worker_state
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 

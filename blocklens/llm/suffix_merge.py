@@ -37,7 +37,7 @@ MATCH, PREFIX = 50, 24
 BEFORE = MATCH - PREFIX  # the most bytes of a string before its anchor
 WIDTH = 80  # bytes after and before an anchor, their numbers, and padding
 UNIT = 8  # common prefixes are counted in units of so many bytes
-PACK_BYTES = 8_000_000
+PACK_BYTES = 4_000_000
 BUCKET_BYTES = 16_000_000
 PLACE_BITS = np.uint64(32)
 EARLIER = np.uint32(1 << 31)
@@ -78,7 +78,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     change = np.ones(n + 1, bool)
     change[1:-1] = (place[1:] != place[:-1]) | (valid[1:] != valid[:-1])
     first, last = np.flatnonzero(valid & change[:-1]), np.flatnonzero(valid & change[1:])
-    return prints[place[first]], place[first], first, last
+    # 48 bits tell prefixes apart; a chance match only sends a suffix in vain.
+    return prints[place[first]] >> np.uint64(16) << np.uint64(16), place[first], first, last
 
 
 class Pack:
