@@ -72,7 +72,8 @@ def per_text(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.searchsorted(starts, offsets)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """At least n powers of ``base`` modulo 2^64."""
     size = max(SLICE_BYTES, 1 << int(n).bit_length())
 
     def build() -> np.ndarray:
@@ -86,13 +87,13 @@ def _powers(base: int, n: int) -> np.ndarray:
 def running_hash(data: np.ndarray) -> np.ndarray:
     """n + 1 running sums from which ``span_hash`` takes the hash of any span."""
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * _powers(BASE, len(data))[: len(data)], out=out[1:])
+    np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data))[: len(data)], out=out[1:])
     return out
 
 
 def span_hash(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans, equal for equal bytes wherever they stand."""
-    value = (running[ends] - running[starts]) * _powers(INVERSE, len(running))[starts]
+    value = (running[ends] - running[starts]) * powers(INVERSE, len(running))[starts]
     return mixed(value + (ends - starts).astype(np.uint64))
 
 

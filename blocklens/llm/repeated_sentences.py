@@ -46,7 +46,7 @@ def runs(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndar
     n = len(first)
     words = arrays.span_hash(arrays.running_hash(data), starts, ends)
     running = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * arrays._powers(arrays.BASE, len(words))[: len(words)], out=running[1:])
+    np.cumsum(words * arrays.powers(arrays.BASE, len(words))[: len(words)], out=running[1:])
     all_ = np.arange(n)
     until = np.searchsorted(after, first + min_words)  # the sentence that completes a run from here
     since = np.searchsorted(first, after - min_words, "right") - 1  # the sentence from which a run reaches here

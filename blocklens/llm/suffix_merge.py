@@ -38,7 +38,7 @@ BEFORE = MATCH - PREFIX  # the most bytes of a string before its anchor
 WIDTH = 80  # bytes after and before an anchor, their numbers, and padding
 UNIT = 8  # common prefixes are counted in units of so many bytes
 PACK_BYTES = 4_000_000
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 4_000_000
 PLACE_BITS = np.uint64(32)
 EARLIER = np.uint32(1 << 31)
 
