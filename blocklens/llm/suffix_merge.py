@@ -225,6 +225,33 @@ def merge_runs(runs: list[list[bytes]], common: list[list[int]]) -> tuple[list[i
     return order, shared
 
 
+def _common_strings(rows: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For each suffix with its surroundings, which strings a smaller document has in other ones.
+
+    Equal strings have their anchor at the same place, so they are compared place by place.
+    """
+    after, before = rows[:, MATCH + BEFORE].astype(np.int64) - 1, rows[:, MATCH + BEFORE + 1].astype(np.int64) - 1
+    values = np.zeros((len(rows), BEFORE + 1), np.uint64)
+    for low in range(0, len(rows), 10_000):
+        part = slice(low, low + 10_000)
+        text = np.concatenate([rows[part, MATCH : MATCH + BEFORE], rows[part, :MATCH]], axis=1)
+        inside = np.concatenate([np.arange(BEFORE) < before[part, None], np.arange(MATCH) < after[part, None]], axis=1)
+        sizes = before[part] + after[part]
+        places = arrays.inner_windows(sizes, MATCH)
+        of = np.repeat(np.arange(len(sizes)), sizes - MATCH + 1)
+        anchor = (np.cumsum(sizes) - sizes + before[part])[of]
+        values[low + of, anchor - places] = arrays.span_hash(arrays.running_hash(text[inside]), places, places + MATCH)
+    out = np.zeros(len(rows), np.uint32)
+    for ahead in range(BEFORE + 1):
+        has = np.flatnonzero(values[:, ahead])
+        by = has[np.argsort(values[has, ahead], kind="stable")]
+        if len(by):
+            begin = np.concatenate([[True], values[by[1:], ahead] != values[by[:-1], ahead]])
+            lowest = np.minimum.reduceat(owner[by], np.flatnonzero(begin))[np.cumsum(begin) - 1]
+            out[by] |= (lowest < owner[by]).astype(np.uint32) << (before[by] - ahead).astype(np.uint32)
+    return out
+
+
 def answer_runs(rows: list[np.ndarray], common: list[np.ndarray], owners: list[np.ndarray]) -> list[np.ndarray]:
     """For each suffix of each run: EARLIER if a smaller document has it, else the strings around it that one has.
 
@@ -232,6 +259,7 @@ def answer_runs(rows: list[np.ndarray], common: list[np.ndarray], owners: list[n
     """
     names = [r.view(f"S{WIDTH}").reshape(-1).tolist() for r in rows]
     order, shared = merge_runs(names, [(c // UNIT).tolist() for c in common])
+    del names
     to = np.argsort(np.array(order), kind="stable")  # the merged place of each suffix, run by run
     every, owner, shared = np.concatenate(rows), np.concatenate(owners), np.array(shared)
     merged, owned = np.empty_like(every), np.empty_like(owner)
@@ -243,21 +271,7 @@ def answer_runs(rows: list[np.ndarray], common: list[np.ndarray], owners: list[n
     group = np.cumsum(shared[first] * UNIT < PREFIX)
     mixed = np.flatnonzero(np.bincount(group)[group] > 1)
     masks = np.zeros(len(first), np.uint32)
-    if len(mixed):
-        part = distinct[mixed]
-        after, before = part[:, MATCH + BEFORE].astype(np.int64) - 1, part[:, MATCH + BEFORE + 1].astype(np.int64) - 1
-        text = np.concatenate([part[:, MATCH : MATCH + BEFORE], part[:, :MATCH]], axis=1)
-        inside = np.concatenate([np.arange(BEFORE) < before[:, None], np.arange(MATCH) < after[:, None]], axis=1)
-        places = arrays.inner_windows(before + after, MATCH)
-        value = arrays.span_hash(arrays.running_hash(text[inside]), places, places + MATCH)
-        strings = before + after - MATCH + 1
-        of = np.repeat(np.arange(len(mixed)), strings)
-        step = places - np.repeat(np.cumsum(before + after) - before - after, strings)
-        by = np.argsort(value, kind="stable")
-        begin = np.concatenate([[True], value[by][1:] != value[by][:-1]])
-        lowest = np.minimum.reduceat(least[mixed][of][by], np.flatnonzero(begin))[np.cumsum(begin) - 1]
-        earlier = lowest < least[mixed][of][by]
-        masks[mixed] = np.bincount(of[by], weights=earlier * 2.0 ** step[by], minlength=len(mixed)).astype(np.uint32)
+    masks[mixed] = _common_strings(distinct[mixed], least[mixed])
     answers = np.where(owned > least[item], EARLIER, masks[item]).astype(np.uint32)[to]
     return np.split(answers, np.cumsum([len(r) for r in rows])[:-1])
 
