@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocklens.catalog import SMELLS
@@ -59,30 +59,41 @@ def pooled_percentiles(
     value: str = "value",
     by: Sequence[str] = (),
     skeleton: DataFrame | None = None,
+    chunks: int = 64,
 ) -> DataFrame:
     """Exact percentiles with linear interpolation at position p/100 * (n - 1).
 
-    Values are first counted per distinct value (partial aggregation), and the exact
-    ``percentile`` aggregate then runs over those (value, frequency) pairs, so its
-    state is one counter per distinct value.  Columns: by..., percent, value, n.
-    ``skeleton`` lists ``by`` keys that must appear even with no values.
+    Values are first counted per distinct value.  The distinct values of a group are cut
+    into ``chunks`` ranges, and ranks are running counts within a range on top of the
+    small table of range totals, so no task holds all values of a group.
+    Columns: by..., percent, value, n.  ``skeleton`` lists ``by`` keys that must appear
+    even with no values.
     """
     by = list(by)
-    fracs = F.array(*[F.lit(p / 100.0) for p in percents])
     freq = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    res = freq.groupBy(*by).agg(
-        F.percentile(F.col(value).cast("double"), fracs, F.col("_cnt")).alias("_vals"),
-        F.sum("_cnt").alias("_n"),
-    )
-    if skeleton is not None:
-        res = skeleton.select(*by).distinct().join(res, by, "left")
-    out = res.select(*by, "_n", "_vals", F.posexplode(F.array(*[F.lit(int(p)) for p in percents])).alias("_i", "percent"))
-    return out.select(
-        *by,
-        F.col("percent").cast("int").alias("percent"),
-        F.when(F.coalesce(F.col("_n"), F.lit(0)) > 0, F.element_at("_vals", F.col("_i") + 1)).cast("double").alias("value"),
-        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n"),
-    )
+    edges = freq.groupBy(*by).agg(F.percentile_approx(value, [i / chunks for i in range(1, chunks)], 10000).alias("_edges"))
+    ranged = (freq.join(edges, by) if by else freq.crossJoin(edges)).withColumn("_range", F.size(F.filter("_edges", lambda e: e < F.col(value))))
+    group = Window.partitionBy(*by)
+    totals = ranged.groupBy(*by, "_range").agg(F.sum("_cnt").alias("_t"))
+    before = F.sum("_t").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_t")
+    totals = totals.select(*by, "_range", before.alias("_before"), F.sum("_t").over(group).alias("_n"))
+    inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranged.join(totals, [*by, "_range"]).withColumn("_upto", F.col("_before") + F.sum("_cnt").over(inside))
+
+    def at(p: int, rounded) -> Column:
+        return F.min(F.when(F.col("_upto") > rounded((F.col("_n") - 1) * F.lit(p / 100.0)), F.col(value).cast("double")))
+
+    picks = [F.struct(F.lit(int(p)).alias("percent"), at(p, F.floor).alias("low"), at(p, F.ceil).alias("high")) for p in percents]
+    res = ranked.groupBy(*by).agg(F.max("_n").alias("_n"), F.array(*picks).alias("_picks"))
+    listed = F.array(*[F.lit(int(p)) for p in percents])
+    keys = skeleton.select(*by).distinct() if skeleton is not None else None
+    # Without groups there is one row even for an empty pool.
+    res = keys.join(res, by, "left") if keys is not None else res
+    out = res.select(*by, F.coalesce("_n", F.lit(0)).alias("_n"), "_picks", F.posexplode(listed).alias("_i", "percent")).withColumn("_pick", F.get("_picks", F.col("_i")))
+    place = (F.col("_n") - 1) * (F.col("percent") / 100.0)
+    low, high = F.col("_pick.low"), F.col("_pick.high")
+    mixed = F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+    return out.select(*by, F.col("percent").cast("int").alias("percent"), mixed.alias("value"), F.col("_n").cast("bigint").alias("n"))
 
 
 def approx_percentiles(

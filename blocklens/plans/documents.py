@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocklens.catalog import SMELLS, THRESHOLD_PERCENTS
+from blocklens.catalog import SMELLS
 from blocklens.operators.current import latest_per_key
 from blocklens.plans.study import Study
 from blocklens.schemas import REPORTS_DDL, parse_ddl, schema_of
@@ -154,8 +154,8 @@ REPORT_TABLES = (
 def run_study(spark: SparkSession, source: str, target: str, fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
     """The full study from the four raw collections to published result tables.
 
-    All results share one assembly, written once after the trivial-project filter
-    to the checkpoint folder (so a lost executor never recomputes it from the raw
+    All results share one assembly, written once as Parquet under the checkpoint
+    folder (so a lost executor never recomputes it from the raw
     collections), and the small threshold table is kept for the risk results.  The
     fifteen tables replace those of an earlier run.  Returns the published risk table.
     """
@@ -186,6 +186,3 @@ def run_study(spark: SparkSession, source: str, target: str, fmt: str = "parquet
 
 def smell_study_report(spark: SparkSession, location: str) -> DataFrame:
     return run_study(spark, location, work_location(spark, "study-report"))
-
-
-__all__ = ["THRESHOLD_PERCENTS", "infer_json_schema"]

@@ -76,6 +76,3 @@ def approx_top_creators(spark: SparkSession, location: str) -> DataFrame:
 def sampled_prevalence(spark: SparkSession, location: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     study = Study(load_inputs(spark, location))
     return ap.sampled_prevalence(study.originals, fraction, seed, study.smells)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "F")]

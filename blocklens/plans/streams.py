@@ -61,6 +61,3 @@ def risk_alerts(spark: SparkSession, location: str) -> DataFrame:
     paths = _paths(spark, "risk-alerts")
     rs.ingest_alerts(_stream(spark, location), paths, alert_scorer(load_inputs(spark, location)))
     return rs.current_alerts(spark, paths)
-
-
-__all__ = ["F"]

@@ -18,7 +18,7 @@ from blocklens.operators import aggregates as agg
 from blocklens.operators import assembly as asm
 from blocklens.operators.calibration import exceedance, thresholds_row, weighted_histogram, weighted_thresholds
 from blocklens.operators.measures import to_long, with_distinct_smells, with_measures
-from blocklens.session import checkpoint_root, table_path
+from blocklens.session import table_path, work_location
 from blocklens.sources.collections import StudyInputs, load_inputs, read_table
 
 SEGMENT = ("size_level", "mastery_level")
@@ -35,10 +35,10 @@ class Study:
         created: bool = False,
         materialize: bool = False,
     ):
-        """``materialize=True`` writes the analysed projects (one narrow row per
-        project) once to the checkpoint folder, so that plans with several branches
-        over the population read that instead of re-reading and re-shuffling the
-        raw collections for each branch."""
+        """``materialize=True`` writes the assembled projects once as Parquet under the
+        checkpoint folder, so that plans with several branches over the population
+        read only the columns they need of that, instead of re-reading and
+        re-shuffling the raw collections for each branch."""
         self.inputs = inputs
         self.smells = tuple(smells)
         self.arrays = arrays
@@ -52,16 +52,17 @@ class Study:
 
     @cached_property
     def levels(self) -> DataFrame:
-        return asm.with_levels(self.assembly)
+        df = asm.with_levels(self.assembly)
+        if self.materialize:
+            path = work_location(df.sparkSession, "assembly")
+            df.write.parquet(path)
+            df = df.sparkSession.read.schema(df.schema).parquet(path)
+        return df
 
     @cached_property
     def analysed(self) -> DataFrame:
         """Analysed projects with their smell measures and distinct-smell count."""
-        df = with_distinct_smells(with_measures(asm.analysed(self.levels), self.smells), self.smells)
-        if self.materialize:
-            checkpoint_root(df.sparkSession)
-            df = df.checkpoint(eager=True)
-        return df
+        return with_distinct_smells(with_measures(asm.analysed(self.levels), self.smells), self.smells)
 
     @cached_property
     def originals(self) -> DataFrame:

@@ -26,17 +26,12 @@ def _location_options(uri: str, fmt: str) -> tuple[str, dict[str, str]]:
     parts = urlsplit(uri)
     options = dict(parse_qsl(parts.query))
     if fmt == "mongodb":
-        # mongodb://host:port/db.collection?opts -> connection.uri, database, collection
-        db_coll = parts.path.lstrip("/")
-        base = f"{parts.scheme}://{parts.netloc}/"
-        result = {"connection.uri": base}
-        if "." in db_coll:
-            db, coll = db_coll.split(".", 1)
-            result.update(database=db, collection=coll)
-        elif db_coll:
-            result["database"] = db_coll
-        result.update(options)
-        return base, result
+        # mongodb://host:port/db.collection?driver options -> connection.uri, database,
+        # collection.  Driver options such as authSource belong in the connection string.
+        base = f"{parts.scheme}://{parts.netloc}/" + (f"?{parts.query}" if parts.query else "")
+        database, _, collection = parts.path.lstrip("/").partition(".")
+        named = {"database": database, "collection": collection}
+        return base, {"connection.uri": base} | {k: v for k, v in named.items() if v}
     if parts.query:
         return uri.split("?", 1)[0], options
     return uri, {}
@@ -146,12 +141,21 @@ class StudyInputs:
 
 
 def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one named input table from a folder with its declared schema."""
-    return spark.read.schema(schema_of(table)).format(fmt).load(table_path(location, table, fmt))
+    """Read one named input table with its declared schema."""
+    return read_collection(spark, table_location(location, table, fmt), fmt, schema_of(table))
+
+
+def table_location(location: str, table: str, fmt: str) -> str:
+    """Where a table lies: a file in a folder, or a collection of a ``mongodb://host/db`` location."""
+    if fmt != "mongodb":
+        return table_path(location, table, fmt)
+    parts = urlsplit(location)
+    return parts._replace(path=f"/{parts.path.strip('/')}.{table}").geturl()
 
 
 def load_inputs(spark: SparkSession, location: str, fmt: str = "parquet") -> StudyInputs:
-    """Read the four collections from a folder holding ``<name>.<fmt>`` tables."""
+    """Read the four collections from a folder holding ``<name>.<fmt>`` tables, or with
+    ``fmt="mongodb"`` from the database that a ``mongodb://host/db?options`` location names."""
     return StudyInputs(
         metadata=read_table(spark, location, "project_metadata", fmt),
         reports=read_table(spark, location, "reports", fmt),

@@ -57,13 +57,6 @@ def _run(query_builder, paths: StreamPaths, name: str):
     return q
 
 
-def _batch_writer(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-
-    return write
-
-
 # ---- latest report per project --------------------------------------------
 
 def latest_reports(stream: DataFrame) -> DataFrame:
@@ -73,14 +66,31 @@ def latest_reports(stream: DataFrame) -> DataFrame:
 
 
 def ingest_report_stream(stream: DataFrame, paths: StreamPaths) -> None:
-    """Run the latest-report stream until the available input is consumed."""
-    _run(latest_reports(stream).writeStream.outputMode("update").foreachBatch(_batch_writer(f"{paths.sink}/changes")), paths, "latest")
+    """Run the latest-report stream until the available input is consumed.
+
+    The sink is a keyed table: each micro-batch merges its reports into the version of
+    the batch before it and writes the next one, with one row per project.  A batch that
+    is repeated after a failure writes the same version again.
+    """
+    spark = stream.sparkSession
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*REPORT_COLUMNS)
+        if batch_id:
+            rows = rows.unionByName(_version(spark, paths, batch_id - 1))
+        latest_per_key(rows, "_id", "analyzed_at", REPORT_COLUMNS).write.mode("overwrite").parquet(f"{paths.sink}/reports/version={batch_id}")
+
+    _run(latest_reports(stream).writeStream.outputMode("update").foreachBatch(merge), paths, "latest")
+
+
+def _version(spark: SparkSession, paths: StreamPaths, number: int) -> DataFrame:
+    return spark.read.schema(parse_ddl(REPORTS_DDL)).parquet(f"{paths.sink}/reports/version={number}").select(*REPORT_COLUMNS)
 
 
 def current_reports(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The sink table: one row per project, its latest report."""
-    changes = spark.read.schema(parse_ddl(REPORTS_DDL)).parquet(f"{paths.sink}/changes")
-    return latest_per_key(changes, "_id", "analyzed_at", REPORT_COLUMNS)
+    """The newest version of the sink table: one row per project, its latest report."""
+    newest = spark.read.parquet(f"{paths.sink}/reports").agg(F.max("version")).first()[0]
+    return _version(spark, paths, newest or 0)
 
 
 def report_prevalence(current: DataFrame, smells=SMELLS) -> DataFrame:

@@ -10,6 +10,7 @@ from blocklens.schemas import schema_of
 from blocklens.sources.collections import (
     load_inputs,
     mongodb_options,
+    table_location,
     read_collection,
     read_result,
     read_table,
@@ -42,7 +43,9 @@ def test_empty_and_keyed(spark, tiny, tmp_path):
 
 def test_options_override_location():
     opts = mongodb_options("mongodb://host:27017/analysis.reports?readPreference=primary", {"readPreference": "secondary"})
-    assert opts == {"connection.uri": "mongodb://host:27017/", "database": "analysis", "collection": "reports", "readPreference": "secondary"}
+    assert opts == {"connection.uri": "mongodb://host:27017/?readPreference=primary", "database": "analysis", "collection": "reports", "readPreference": "secondary"}
+    place = table_location("mongodb://host/study?authSource=admin&replicaSet=a", "metrics", "mongodb")
+    assert mongodb_options(place) == {"connection.uri": "mongodb://host/?authSource=admin&replicaSet=a", "database": "study", "collection": "metrics"}
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv", "json"])

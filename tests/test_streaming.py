@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from blocklens.operators.current import latest_per_key
+from blocklens.schemas import schema_of
 from blocklens.sources.collections import read_table
 from blocklens.streaming import reports as rs
 
@@ -24,8 +26,6 @@ def split_reports(spark, tiny, folder, parts=4):
 
 
 def land(spark, chunk, folder, i):
-    from blocklens.schemas import schema_of
-
     df = spark.createDataFrame(chunk, schema_of("reports")).coalesce(1)
     df.write.mode("overwrite").parquet(f"{folder}/_stage{i}")
     src = [f for f in os.listdir(f"{folder}/_stage{i}") if f.endswith(".parquet")][0]
@@ -53,8 +53,10 @@ def test_ingest_survives_restart(spark, tiny, tmp_path):
     expect = latest_per_key(read_table(spark, tiny, "reports"), "_id", "analyzed_at")
     assert got.count() == read_table(spark, tiny, "reports").select("_id").distinct().count()
     assert sorted(got.collect()) == sorted(expect.select(*got.columns).collect())
-    batches = [d for d in os.listdir(f"{folder}/sink/changes") if d.startswith("batch=")]
-    assert len(batches) == 4
+    versions = [d for d in os.listdir(f"{folder}/sink/reports") if d.startswith("version=")]
+    assert len(versions) == 4
+    stored = spark.read.parquet(f"{folder}/sink/reports/version=3")
+    assert stored.count() == stored.select("_id").distinct().count() == got.count()
     # Prevalence over the stream equals the batch computation.
     a = sorted(rs.report_prevalence(got).collect())
     b = sorted(rs.report_prevalence(expect).collect())
@@ -85,3 +87,19 @@ def test_hourly_and_late_over_batches(spark, tiny, tmp_path):
             flagged.append((r._0 if hasattr(r, "_0") else r[0], round((prior - t).total_seconds(), 3)))
         prior = t if prior is None or t > prior else prior
     assert sorted((x._id, round(x.lag_seconds, 3)) for x in late) == sorted(flagged)
+
+
+def test_alerts_are_withdrawn(spark, tmp_path):
+    """A project's alert goes when a later report is below the threshold (made-up reports)."""
+    folder = str(tmp_path)
+    paths = rs.StreamPaths(checkpoint=f"{folder}/ck", sink=f"{folder}/sink")
+    columns = [f.name for f in schema_of("reports").fields]
+    for i, counts in enumerate([{1: 9, 2: 9}, {1: 2, 3: 8}]):
+        rows = [{"_id": p, "analyzed_at": dt.datetime(2020, 1, 1 + i), "UBC": {"count": n}} for p, n in counts.items()]
+        land(spark, [tuple(r.get(c) for c in columns) for r in rows], folder, i)
+
+    def score(reports):
+        return reports.where("UBC.count > 5").select("_id", F.lit("UBC").alias("smell"), F.col("UBC.count").cast("double").alias("measure"), F.lit(5.0).alias("threshold"))
+
+    rs.ingest_alerts(rs.report_stream(spark, f"{folder}/in", max_files_per_trigger=1), paths, score)
+    assert sorted((r._id, r.measure) for r in rs.current_alerts(spark, paths).collect()) == [(2, 9.0), (3, 8.0)]
