@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ MATCH, PREFIX = 50, 24
 BEFORE = MATCH - PREFIX  # the most bytes of a string before its anchor
 WIDTH = 80  # bytes after and before an anchor, their numbers, and padding
 UNIT = 8  # common prefixes are counted in units of so many bytes
-PACK_BYTES = 4_000_000
+PACK_BYTES = 2_000_000
 BUCKET_BYTES = 4_000_000
 PLACE_BITS = np.uint64(32)
 EARLIER = np.uint32(1 << 31)
@@ -283,7 +284,8 @@ def _packs(docs: DataFrame) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         options = pa.ipc.IpcWriteOptions(compression="zstd")
         for batch in batches:
-            offsets = arrays.text_bytes(batch.column(batch.schema.get_field_index("text")))[1]
+            sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index("text"))), 0)
+            offsets = np.concatenate([[0], np.cumsum(np.asarray(sizes, np.int64))])
             for a, b in arrays.slices(offsets, PACK_BYTES):
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
