@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklens.llm.text_rules import COUNTS, document_counts, shape
-from blocklens.llm.work import stored
+from blocklens.llm.work import bounded_sample, stored
 from blocklens.session import table_path
 
 CUTS_PER_FEATURE = 12
@@ -79,7 +79,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, ma
     prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
 
     def sample(rows: DataFrame) -> np.ndarray:
-        return shape(rows.orderBy(F.xxhash64("doc_id"), *COUNTS).select(*COUNTS).limit(max_rows).toPandas().to_numpy(np.int64))
+        return shape(bounded_sample(rows.select("doc_id", *COUNTS), "doc_id", max_rows)[list(COUNTS)].to_numpy(np.int64))
 
     seen = counts.where(~F.col("held_out"))
     good = sample(seen.join(known.where("quality = 1"), "doc_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklens.llm.text_rules import COUNTS, document_counts, shape
-from blocklens.llm.work import stored
+from blocklens.llm.work import bounded_sample, stored
 from blocklens.session import table_path
 
 # The forest looks at what the words are made of; repetition and length are left to
@@ -111,10 +111,11 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int =
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    fit = counts.where(~F.col("base_failed")).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS).limit(max_labelled).toPandas()
+    fit = bounded_sample(counts.where(~F.col("base_failed")).join(known, "doc_id"), "doc_id", max_labelled)
     good = fit["quality"].to_numpy() == 1
     values = shape(fit[list(COUNTS)].to_numpy())[:, COMPOSITION]
-    forest = IsolationForest(values)
+    # Splits isolate only what is rare, so poor rows are thinned to one in twenty good ones.
+    forest = IsolationForest(np.concatenate([values[good], values[~good][: good.sum() // 20]]))
     model = docs.sparkSession.sparkContext.broadcast((forest, calibrated_threshold(forest.score(values), good, keep) if len(fit) else 1.0))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
