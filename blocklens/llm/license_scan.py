@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from blocklens.session import table_path
 
 # Identifiers of licence sentences and their wordings.  "licence" and other spellings
-# are folded by normalised().
+# are folded by normalised().  Every wording is one sentence by the rule for documents
+# (SENTENCE_END): a notice that the rule cuts stands here in the parts it is cut into.
 SENTENCES = {
     "mit-short": ("Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License"),
     "mit-name": ("The MIT License", "MIT License", "The MIT License (MIT)"),
@@ -25,13 +26,19 @@ SENTENCES = {
     "mit-notice": ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",),
     "apache-short": ("Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0", "This project is licensed under the Apache License, Version 2.0"),
     "apache-header": ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',),
-    "apache-copy": ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",),
+    "apache-copy": (
+        "You may obtain a copy of the License at",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0",
+    ),
     "gpl3-short": ("This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 3", "Released under the GNU General Public License, version 3"),
     "gpl2-short": ("This work is licensed under the GNU General Public License, version 2", "Licensed under the GNU General Public License, version 2"),
     "gpl3-grant": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     ),
     "gpl2-grant": (
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     ),
     "gpl-warranty": ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",),
@@ -64,9 +71,10 @@ RULES = (
 )
 
 # A sentence ends at a full stop, colon, exclamation or question mark before white
-# space, or at an empty line.  Single line breaks may fall within a sentence.
-SENTENCE_END = r"(?<=[.:!?])\s+|\n\s*\n|\n"
-WRAPPED_END = r"(?<=[.:!?])\s+|\n\s*\n"
+# space, or at an empty line, but not within a version such as "v. 2.0".  Single line
+# breaks may fall within a sentence.
+WRAPPED_END = r"(?<=[.:!?])(?!(?<=\bv\.)\W+\d)\s+|\n\s*\n"
+SENTENCE_END = WRAPPED_END + r"|\n"
 
 
 def normalised(sentence: Column) -> Column:

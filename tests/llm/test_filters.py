@@ -111,4 +111,51 @@ def test_licenses(spark):
         7: "",
     }
     got = by_id(license_scan.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
-    assert {i: r["licenses"] for i, r in got.items()} == {1: ["Apache-2.0"], 2: [], 3: ["MIT"], 4: [], 5: ["BSD-3-Clause"], 6: [], 7: []}
+    assert {i: r["licenses"] for i, r in got.items()} == {1: ["Apache-2.0"], 2: ["Apache-2.0"], 3: ["MIT"], 4: [], 5: ["BSD-3-Clause"], 6: [], 7: []}
+
+
+GPL = """This program is free software%s you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation%s either version %d of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+
+# Usual notices, line by line as they stand in files.
+NOTICES = [
+    ("GPL-3.0-or-later", GPL % (":", ",", 3)),
+    ("GPL-3.0-or-later", GPL % (";", ";", 3)),
+    ("GPL-2.0-or-later", GPL % (";", ";", 2)),
+    ("GPL-2.0-or-later", GPL % (":", ",", 2)),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    https://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS."""),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not
+use this file except in compliance with the License. You may obtain a copy of
+the License at https://www.apache.org/licenses/LICENSE-2.0"""),
+]
+
+
+def found_licenses(spark, texts: list[str]) -> list[list[str]]:
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    return [got[i]["licenses"] for i in range(len(texts))]
+
+
+def test_usual_notices(spark):
+    assert found_licenses(spark, [text for _, text in NOTICES]) == [[name] for name, _ in NOTICES]
+
+
+def test_known_wordings_are_whole_sentences():
+    wordings = [w for ways in license_scan.SENTENCES.values() for w in ways]
+    assert [w for w in wordings if len(re.split(license_scan.SENTENCE_END, w)) > 1] == []
