@@ -71,9 +71,10 @@ RULES = (
 )
 
 # A sentence ends at a full stop, colon, exclamation or question mark before white
-# space, or at an empty line, but not within a version such as "v. 2.0".  Single line
-# breaks may fall within a sentence.
-WRAPPED_END = r"(?<=[.:!?])(?!(?<=\bv\.)\W+\d)\s+|\n\s*\n"
+# space, or at a line without letters or digits (empty, or the bare mark of a source
+# comment), but not within a version such as "v. 2.0".  Single line breaks may fall
+# within a sentence.
+WRAPPED_END = r"(?<=[.:!?])(?!(?<=\bv\.)\W+\d)\s+|\n[\W_]*\n"
 SENTENCE_END = WRAPPED_END + r"|\n"
 
 
@@ -106,7 +107,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
 
     def opened(pattern: str) -> Column:
-        parts = F.filter(F.split(text, pattern), lambda s: s.rlike(opening.replace("licens", "licen[cs]")))
+        parts = F.filter(F.split(text, "(?U)" + pattern), lambda s: s.rlike(opening.replace("licens", "licen[cs]")))
         return F.transform(parts, lambda s: F.struct(F.instr(text, s).alias("at"), s.alias("sentence")))
 
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), opened(SENTENCE_END).alias("short"), opened(WRAPPED_END).alias("long"))

@@ -156,6 +156,33 @@ def test_usual_notices(spark):
     assert found_licenses(spark, [text for _, text in NOTICES]) == [[name] for name, _ in NOTICES]
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 Example Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+
+
+def test_notices_in_source_comments(spark):
+    notices = [*NOTICES, ("MIT", MIT)]
+    for first, mark, last in (("/*", " *", " */"), ("#!/bin/sh", "#", "#"), ("", "//", "")):
+        # The copyright lines are made up for the test.
+        texts = ["\n".join([first, f"{mark} Copyright 2020 Example Authors", mark, *(f"{mark} {line}".rstrip() for line in text.split("\n")), last, "run()"]) for _, text in notices]
+        assert found_licenses(spark, texts) == [[name] for name, _ in notices]
+
+
+def test_line_in_another_script_is_no_empty_line(spark):
+    assert found_licenses(spark, ["Released under\n漢字\nthe MIT License.", "Released under\n--\nthe MIT License."]) == [["MIT"], []]
+
+
 def test_known_wordings_are_whole_sentences():
     wordings = [w for ways in license_scan.SENTENCES.values() for w in ways]
     assert [w for w in wordings if len(re.split(license_scan.SENTENCE_END, w)) > 1] == []
