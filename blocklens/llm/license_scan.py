@@ -77,15 +77,21 @@ RULES = (
 WRAPPED_END = r"(?<=[.:!?])(?!(?<=\bv\.)\W+\d)\s+|\n[\W_]*\n"
 SENTENCE_END = WRAPPED_END + r"|\n"
 
+# An endorsement clause may name any owner ("Neither the name of the University nor ...");
+# what stands before its fixed part is dropped.
+FIXED_PART = "nor the names of its contributors "
+OWNER = r"^.*\bnor the names of (?:its |their )?contributors "
+
 
 def normalised(sentence: Column) -> Column:
-    """Lower-cased letters and digits, single blanks, and one spelling of 'license'."""
+    """Lower-cased letters and digits, single blanks, one spelling of 'license', and no owner in an endorsement clause."""
     plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.regexp_replace(plain, r"\blicenc", "licens")
+    return F.regexp_replace(F.regexp_replace(plain, r"\blicenc", "licens"), OWNER, FIXED_PART)
 
 
 def _normalised_text(sentence: str) -> str:
-    return re.sub(r"\blicenc", "licens", re.sub("[^a-z0-9]+", " ", sentence.lower()).strip())
+    plain = re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
+    return re.sub(OWNER, FIXED_PART, re.sub(r"\blicenc", "licens", plain))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -101,8 +107,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     table = {_normalised_text(w): key for key, wordings in SENTENCES.items() for w in wordings}
-    # Only sentences that hold one of the first two words of a known one are normalised.
-    opening = "(?i)^\\W*(" + "|".join(sorted({" ".join(s.split()[:2]) for s in table})).replace(" ", r"\W+") + ")"
+    # Only sentences that begin with the first two words of a known one are normalised, and
+    # endorsement clauses, which may begin with anything.
+    opening = "(?i)^\\W*(" + "|".join(sorted({" ".join(s.split()[:2]) for s in table})).replace(" ", r"\W+") + r")|\bnor\W+the\W+names\W+of\b"
     known = F.broadcast(spark.createDataFrame(sorted(table.items()), "sentence string, id string"))
     text = F.coalesce("text", F.lit(""))
 

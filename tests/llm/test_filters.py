@@ -183,6 +183,22 @@ def test_line_in_another_script_is_no_empty_line(spark):
     assert found_licenses(spark, ["Released under\n漢字\nthe MIT License.", "Released under\n--\nthe MIT License."]) == [["MIT"], []]
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.
+%s"""
+ENDORSEMENT = """3. Neither the name of %s nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+
+
+def test_endorsement_clause_names_any_owner(spark):
+    owners = ["the copyright holder", "the University", "Example Inc.", "St. Example's College", "the\n   Example Project"]  # made up
+    assert found_licenses(spark, [BSD % (ENDORSEMENT % owner) for owner in owners]) == [["BSD-3-Clause"]] * len(owners)
+    assert found_licenses(spark, [BSD % ""]) == [["BSD-2-Clause"]]
+
+
 def test_known_wordings_are_whole_sentences():
     wordings = [w for ways in license_scan.SENTENCES.values() for w in ways]
     assert [w for w in wordings if len(re.split(license_scan.SENTENCE_END, w)) > 1] == []
