@@ -52,6 +52,15 @@ def test_forest_drops_unusual_documents(spark):
     assert len(kept & good) >= 0.98 * len(good) and len(kept - good) <= 4
 
 
+def test_forests_drop_capitals_and_digits(spark):
+    docs, labels = corpus(spark)
+    usual = prose(1000, 150)
+    # Junk made up for the test, of usual word lengths and marks; no label has its like.
+    junk = spark.createDataFrame([(1000, usual), (1001, usual.upper()), (1002, re.sub("[A-Za-z]", "7", usual))], "doc_id long, text string")
+    got = by_id(quality_rules.apply_quality_rules(docs.union(junk), labels))
+    assert [(got[i]["base_failed"], got[i]["kept"]) for i in (1000, 1001, 1002)] == [(False, True), (False, False), (False, False)]
+
+
 def test_classifier_on_held_out_documents(spark):
     docs, labels = corpus(spark)
     rows = quality_classifier.score_quality(docs, labels).collect()
