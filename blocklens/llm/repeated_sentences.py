@@ -22,18 +22,42 @@ from blocklens.session import table_path
 ENDS = np.zeros(256, bool)
 ENDS[list(b".!?")] = True
 
+# First code points inside and after the scripts that write words without blanks: Thai to
+# Burmese, Khmer, kana, Chinese characters and half-width kana.
+UNSPACED = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0x4DC0, 0x4E00, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x32400])
+WIDE_ENDS = [ord(c) for c in "。｡．！？"]
+
+
+def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places where characters begin or end that count as words, and which bytes begin a full-width sentence end."""
+    at, stops = np.flatnonzero(data >= 0xE0), np.zeros(len(data), bool)
+    if not len(at):
+        return at, stops
+    size = np.where(data[at] >= 0xF0, 4, 3)
+    code = data[at].astype(np.int64) & np.where(size == 4, 0x07, 0x0F)
+    for i in (1, 2):
+        code = code << 6 | data[at + i] & 0x3F
+    code = np.where(size == 4, code << 6 | data[at + size - 1] & 0x3F, code)
+    stop = np.isin(code, WIDE_ENDS)
+    stops[at[stop]] = True
+    alone = stop | (np.searchsorted(UNSPACED, code, "right") % 2 == 1)
+    return np.concatenate([at[alone], (at + size)[alone]]), stops
+
 
 def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Word starts and ends, and for every sentence its text, first word and the word after its last.
 
     A sentence ends with a word that ends in a full stop, exclamation or question mark,
-    with a line, or with the text.
+    full-width ones too, with a line, or with the text.  In scripts without blanks between
+    words every character counts as a word.
     """
-    starts, ends = arrays.spans(~arrays.SPACE[data], offsets)
+    borders, stops = unspaced(data)
+    starts, ends = arrays.spans(~arrays.SPACE[data], np.concatenate([offsets, borders]))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(arrays.per_text(starts, offsets)))
     lines = np.concatenate([[0], np.cumsum(data == 10)])
     last = np.ones(len(starts), bool)
-    last[:-1] = ENDS[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]]) | (text[1:] != text[:-1])
+    stop = stops[starts]
+    last[:-1] = ENDS[data[ends[:-1] - 1]] | (stop[:-1] & ~stop[1:]) | (lines[starts[1:]] > lines[ends[:-1]]) | (text[1:] != text[:-1])
     after = np.flatnonzero(last) + 1
     first = np.concatenate([[0], after[:-1]]).astype(np.int64)[: len(after)]
     return starts, ends, text[first] if len(first) else text, first, after
@@ -83,6 +107,7 @@ def drop_repeated_sentences(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     A sentence goes if it lies in a run of at least ``min_words`` words that an earlier
     document has, or the same document further up; documents are ordered by doc_id.
+    Characters of scripts without blanks, such as Chinese, count as words.
     Letter case (A to Z) and the white space between words don't count.  Shorter texts,
     null texts and rows without an id are left alone; rows that share an id count as
     one document and don't lose sentences to each other.

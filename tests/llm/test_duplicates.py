@@ -111,3 +111,13 @@ def test_repeated_sentences(spark):
     assert got[14]["text"] == "" and got[14]["n_removed"] == got[14]["n_sentences"]
     assert 0 not in got and 35 not in got and 7 not in got and 70 not in got
     assert repeated_sentences.drop_repeated_sentences(documents(spark, [])).count() == 0
+
+
+def test_repeated_sentences_without_blanks(spark):
+    pick = random.Random(8)
+    # Random characters, made up for the test.
+    text = lambda first, last, n: "".join("".join(chr(pick.randint(first, last)) for _ in range(12)) + "。！？"[i % 3] for i in range(n))
+    for script in ((0x4E00, 0x9FA5), (0x3041, 0x3096), (0x20000, 0x2A6DF)):
+        passage, (a, b, c, d) = text(*script, 4), (text(*script, 3) for _ in range(4))
+        got = by_id(repeated_sentences.drop_repeated_sentences(documents(spark, [a + passage + b, c + passage + d])))
+        assert {i: (r["text"], r["n_sentences"], r["n_removed"]) for i, r in got.items()} == {7: (c + d, 10, 4)}
