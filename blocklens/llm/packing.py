@@ -1,9 +1,10 @@
 """Pack documents into as few fixed-length sequences as possible, with proof.
 
 Pieces of documents are dealt into groups and packed by best-fit decreasing.  Bounds
-from dual feasible functions tell how many sequences a group needs at least; a group
-that meets its bound is done.  The other groups keep their full sequences, exchange
-the pieces of the rest, and pack those again until no sequence is saved.
+from dual feasible functions tell how many sequences a group needs at least; a group that
+meets its bound with all but one sequence full gives up that one alone.  Other groups
+give up half their pieces: the emptiest sequences, and small pieces that can fill gaps.
+What is given up is dealt and packed again, in half as many groups, until one is left.
 """
 
 from __future__ import annotations
@@ -105,47 +106,50 @@ def pack(pieces: DataFrame, capacity: int, per_group: int = PIECES_PER_GROUP) ->
     """Add sequence_id and offset to pieces of 1 to ``capacity`` ids.
 
     Groups hold about ``per_group`` pieces whatever the size of the corpus, so no task
-    sees more.  Each round packs only what the groups above their bound gave up, in
-    fewer groups, and keeps the earlier packing of a group that it can't improve.
+    sees more.  Each round packs what the groups of the last one gave up, at most half of
+    it, and keeps the earlier packing of a group that it can't improve.
     """
 
+    def given_up(lengths: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """Whether each sequence of a group shall be packed again with those of other groups."""
+        used, pieces = np.bincount(bins, lengths), np.bincount(bins)
+        if len(used) == fewest_bins(lengths, capacity) and (used < capacity).sum() < 2:
+            return used < capacity
+        order = np.argsort(used - pieces * (capacity / 10), kind="stable")
+        out = np.zeros(len(used), bool)
+        out[order[np.cumsum(pieces[order]) <= len(lengths) / 2]] = True
+        return out
+
     def fill(table: pa.Table) -> pa.Table:
         lengths, earlier = table["length"].to_numpy(), table["sequence_id"].to_numpy()
-        bins, bound, saved = best_fit_decreasing(lengths, capacity), fewest_bins(lengths, capacity), True
+        bins = best_fit_decreasing(lengths, capacity)
         if earlier[0] >= 0:
             before = np.unique(earlier, return_inverse=True)[1]
-            saved = bins.max() < before.max()
-            bins = bins if saved else before
+            bins = bins if bins.max() <= before.max() else before
         order = np.argsort(bins, kind="stable")
         table, lengths, bins = table.take(pa.array(order)), lengths[order], bins[order]
         begins = np.cumsum(lengths) - lengths
         first = np.searchsorted(bins, bins)
-        loose = np.bincount(bins, lengths)[bins] < capacity
         number = (int(table["turn"][0].as_py()) << 56) + (int(table["group"][0].as_py()) << 28)
-        new = {"sequence_id": number + bins, "offset": begins - begins[first], "open": loose & (saved and bins[-1] + 1 > bound)}
+        new = {"sequence_id": number + bins, "offset": begins - begins[first], "open": given_up(lengths, bins)[bins] & (not table["last"][0].as_py())}
         for name, values in new.items():
             table = table.set_column(table.column_names.index(name), name, pa.array(values))
         return table
 
     columns = pieces.columns
     rest = pieces.withColumns({"sequence_id": F.lit(-1).cast("long"), "offset": F.lit(0).cast("long"), "open": F.lit(True)})
-    done, turn, groups_before = None, 0, None
-    while True:
-        n = rest.count()
-        groups = -(-n // per_group)
-        if n == 0 or groups == groups_before == 1:
-            break
+    done, turn, n = None, 0, rest.count()
+    while n:
+        groups = max(1, round(n / per_group))
         # Pieces of one sequence stay together, so that an earlier packing can be kept.
         key = F.when(F.col("sequence_id") >= 0, F.xxhash64("sequence_id")).otherwise(F.xxhash64(*columns))
-        dealt = rest.withColumns({"turn": F.lit(turn).cast("long"), "group": F.pmod(key, F.lit(groups))})
+        dealt = rest.withColumns({"turn": F.lit(turn).cast("long"), "group": F.pmod(key, F.lit(groups)), "last": F.lit(groups == 1)})
         packed = stored(dealt.groupBy("group").applyInArrow(fill, dealt.schema), "packing")
         final = packed.where(~F.col("open"))
         done = final if done is None else done.unionByName(final)
-        rest, turn, groups_before = packed.where("open"), turn + 1, groups
-    if done is None:
-        done = rest
-    elif n:
-        done = done.unionByName(packed.where("open"))
+        rest, turn = packed.where("open"), turn + 1
+        n = rest.count()
+    done = rest if done is None else done
     return done.select(*columns, "sequence_id", "offset")
 
 
