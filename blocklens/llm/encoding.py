@@ -15,6 +15,7 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MAX_PIECES = 600_000
@@ -83,12 +84,14 @@ class Encoder:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return len(ids) if self.lengths else np.array(ids, "<u4").tobytes()
 
+    def _known(self, text: str) -> bool:
+        """Whether a text falls into independent pieces; otherwise only the library can tell."""
+        return self.kind is not None and not _OTHER.search(text) and not any(s in text for s in self.special)
+
     def _split(self, text: str) -> list[str] | None:
-        """The independent pieces of a text; None if only the library can tell."""
-        if self.kind is None or _OTHER.search(text) or any(s in text for s in self.special):
+        """The independent pieces of a text in which blanks belong to words."""
+        if not self._known(text):
             return None
-        if self.kind == "dropped":
-            return text.lower().split()
         if "  " in text or " \n" in text or text.endswith(" "):
             parts = _LONE_SPACE.split(text)
         else:
@@ -121,6 +124,8 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list:
         """Ids (or their number) of each text; a null counts as an empty text."""
+        if self.kind == "dropped" and not self.lengths:
+            return self._encode_words(texts)
         split = [self._split(t) if t else [] for t in texts]
         if len(self.pieces) > MAX_PIECES:
             self.pieces = dict(self.frequent)
@@ -132,6 +137,25 @@ class Encoder:
                 found[i] = list(map(self.pieces.__getitem__, split[i]))
         return [self._whole(t) if v is None else self.join(v) for t, v in zip(texts, found)]
 
+    def _encode_words(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text where white space vanishes: looked up once per distinct word, then gathered."""
+        whole = {i: self._whole(t) for i, t in enumerate(texts) if t and not self._known(t)}
+        lists = pc.ascii_split_whitespace(pa.array(["" if i in whole or not t else t.lower() for i, t in enumerate(texts)], pa.large_string()))
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        if len(self.pieces) > MAX_PIECES:
+            self.pieces = dict(self.frequent)
+        self.pieces[""] = b""  # white space at an end of a text
+        self._learn([w for w in words if w not in self.pieces])
+        found = [self.pieces[w] for w in words]
+        ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        code = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[code])])
+        moved = np.repeat((np.cumsum(sizes) - sizes)[code] - ends[:-1], sizes[code])
+        out = ids[moved + np.arange(len(moved))].tobytes()
+        cuts = (ends[lists.offsets.to_numpy()] * 4).tolist()
+        return [whole[i] if i in whole else out[a:b] for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+
 
 def frequent_lengths(spec: str) -> dict[str, int]:
     """Token counts of the whole words in a tokenizer's vocabulary.
