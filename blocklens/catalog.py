@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # The thirteen smell codes of the current detector, in ascending code order
@@ -48,27 +47,3 @@ def smell_columns(reports_schema: T.StructType) -> list[str]:
         for f in reports_schema.fields
         if f.name not in REPORT_KEY_COLUMNS and isinstance(f.dataType, T.StructType)
     )
-
-
-def split_measures(codes: list[str] | tuple[str, ...]) -> tuple[list[str], list[str]]:
-    """Split smell codes into (density, count) lists, keeping their order."""
-    density = [c for c in codes if c in DENSITY_SMELLS]
-    count = [c for c in codes if c not in DENSITY_SMELLS]
-    return density, count
-
-
-def category_members(category: str, available: list[str] | tuple[str, ...] = SMELLS) -> tuple[str, ...]:
-    """Smells of a category; a member missing from ``available`` is an error."""
-    members = CATEGORIES[category]
-    missing = [m for m in members if m not in available]
-    if missing:
-        raise KeyError(f"category {category!r} needs smells {missing} that the reports lack")
-    return members
-
-
-def rename_legacy(df: DataFrame) -> DataFrame:
-    """Rename old detector codes to current ones, where present."""
-    for old, new in LEGACY_CODES.items():
-        if old in df.columns and new not in df.columns:
-            df = df.withColumnRenamed(old, new)
-    return df

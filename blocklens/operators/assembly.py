@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocklens.catalog import SMELLS
-from blocklens.functions.scalars import density, mastery_level, size_level
+from blocklens.catalog import smell_columns
+from blocklens.functions.scalars import mastery_level, size_level
 from blocklens.operators.current import latest_per_key
 from blocklens.sources.collections import StudyInputs
 
@@ -39,19 +39,30 @@ def current_metadata(metadata: DataFrame, columns: tuple[str, ...] = ("creator",
 
 def current_report_counts(reports: DataFrame) -> DataFrame:
     """Latest report of each project reduced to its smell counts and clone parts."""
-    narrow = reports.select(
+    narrow = smell_counts(reports)
+    return latest_per_key(narrow, "_id", "analyzed_at", [c for c in narrow.columns if c != "analyzed_at"])
+
+
+def smell_counts(reports: DataFrame) -> DataFrame:
+    """Every report reduced to the counts of all smells that its schema holds, and the clone parts."""
+    return reports.select(
         "_id",
         "analyzed_at",
-        *[F.col(f"{s}.count").alias(s) for s in SMELLS],
+        *[F.col(f"`{s}`.count").alias(s) for s in smell_columns(reports.schema)],
         F.col("DC.sameSpriteClone").alias("DC_same"),
         F.col("DC.interSpriteClone").alias("DC_inter"),
     )
-    return latest_per_key(narrow, "_id", "analyzed_at", ["_id", *SMELLS, "DC_same", "DC_inter"])
 
 
 def current_metric_values(metrics: DataFrame, arrays: bool = False) -> DataFrame:
     """Latest metrics of each project as flat columns; ``arrays`` adds the per-script
     block counts and per-sprite purities."""
+    narrow = metric_values(metrics, arrays)
+    return latest_per_key(narrow, "_id", "analyzed_at", [c for c in narrow.columns if c != "analyzed_at"])
+
+
+def metric_values(metrics: DataFrame, arrays: bool = False) -> DataFrame:
+    """Every metrics row as flat columns."""
     cols = [
         F.col("_id"),
         F.col("analyzed_at"),
@@ -63,9 +74,7 @@ def current_metric_values(metrics: DataFrame, arrays: bool = False) -> DataFrame
     ]
     if arrays:
         cols += [F.col("PS.blocPerScript").alias("bloc_per_script"), F.col("SO.purity_vals").alias("purity_vals")]
-    narrow = metrics.select(*cols)
-    keep = [c for c in narrow.columns if c != "analyzed_at"]
-    return latest_per_key(narrow, "_id", "analyzed_at", keep)
+    return metrics.select(*cols)
 
 
 def assemble(
@@ -85,8 +94,12 @@ def assemble(
     reports = current_report_counts(inputs.reports) if with_counts else latest_per_key(
         inputs.reports.select("_id", "analyzed_at"), "_id", "analyzed_at", ["_id"]
     )
-    metrics = current_metric_values(inputs.metrics, arrays=with_arrays)
-    scores = creator_scores(inputs.creators).where(F.col("creator").isNotNull())
+    return joined_by_project(meta, reports, current_metric_values(inputs.metrics, arrays=with_arrays), inputs.creators)
+
+
+def joined_by_project(meta: DataFrame, reports: DataFrame, metrics: DataFrame, creators: DataFrame) -> DataFrame:
+    """Join flat rows of the four collections; a project that lacks one of them goes."""
+    scores = creator_scores(creators).where(F.col("creator").isNotNull())
     joined = meta.join(reports, "_id", "inner").join(metrics, "_id", "inner").join(scores, "creator", "inner")
     front = [c for c in ASSEMBLY_COLUMNS]
     rest = [c for c in joined.columns if c not in front]
@@ -138,21 +151,3 @@ def with_weight_share(df: DataFrame, weight: str = "bloc") -> DataFrame:
     return df.crossJoin(F.broadcast(total)).withColumn(
         "weight_share", F.try_divide(F.col(weight), F.col(f"total_{weight}"))
     )
-
-
-def with_clone_split(df: DataFrame) -> DataFrame:
-    """Lift the same-sprite and inter-sprite clone counts out of the DC struct."""
-    return df.withColumns(
-        {"DC_same": F.col("DC.sameSpriteClone"), "DC_inter": F.col("DC.interSpriteClone")}
-    )
-
-
-def select_category(df: DataFrame, members: tuple[str, ...], smells: tuple[str, ...] = SMELLS) -> DataFrame:
-    """Keep one category's smells and every non-smell column."""
-    others = [s for s in smells if s not in members]
-    return df.drop(*others)
-
-
-def densities_of(df: DataFrame, codes: tuple[str, ...]) -> dict[str, F.Column]:
-    """Density expressions for the given count columns of an assembled frame."""
-    return {c: density(c, "bloc") for c in codes}

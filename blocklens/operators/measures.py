@@ -34,19 +34,3 @@ def to_long(df: DataFrame, ids: list[str], measures: list[str] | tuple[str, ...]
     """One row per (ids..., measure) with the measure as a double.  Nulls are kept."""
     cast = df.select(*ids, *[F.col(m).cast("double").alias(m) for m in measures])
     return cast.unpivot(ids, list(measures), name, value)
-
-
-def stack_columns(df: DataFrame, groups: dict[str, list[str]], key: str = "smell") -> DataFrame:
-    """Turn a frame with one column per (key, field) into one row per key.
-
-    ``groups`` maps each key value to the names of its columns, in field order; the
-    output fields are named by position ``f0, f1, ...``.  Used to lay a one-row wide
-    aggregate out as a small long table.
-    """
-    width = len(next(iter(groups.values())))
-    entries = [
-        F.struct(F.lit(k).alias(key), *[F.col(c).alias(f"f{i}") for i, c in enumerate(cols)])
-        for k, cols in groups.items()
-    ]
-    out = df.select(F.explode(F.array(*entries)).alias("_e"))
-    return out.select(F.col(f"_e.{key}").alias(key), *[F.col(f"_e.f{i}").alias(f"f{i}") for i in range(width)])

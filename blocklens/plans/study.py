@@ -12,13 +12,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blocklens.catalog import CATEGORIES, DENSITY_SMELLS, PURITY_PERCENTS, SMELLS, THRESHOLD_PERCENTS, measure_of, smell_columns
+from blocklens.catalog import CATEGORIES, DENSITY_SMELLS, PURITY_PERCENTS, THRESHOLD_PERCENTS, measure_of, smell_columns
 from blocklens.functions.scalars import pct, pct_label
 from blocklens.operators import aggregates as agg
 from blocklens.operators import assembly as asm
 from blocklens.operators.calibration import exceedance, thresholds_row, weighted_histogram, weighted_thresholds
 from blocklens.operators.measures import to_long, with_distinct_smells, with_measures
-from blocklens.session import table_path, work_location
+from blocklens.session import table_path, written
 from blocklens.sources.collections import StudyInputs, load_inputs, read_table
 
 SEGMENT = ("size_level", "mastery_level")
@@ -30,17 +30,19 @@ class Study:
     def __init__(
         self,
         inputs: StudyInputs,
-        smells: tuple[str, ...] = SMELLS,
+        smells: tuple[str, ...] | None = None,
         arrays: bool = False,
         created: bool = False,
         materialize: bool = False,
     ):
-        """``materialize=True`` writes the assembled projects once as Parquet under the
+        """The study covers ``smells``: by default every one that the reports' schema holds.
+
+        ``materialize=True`` writes the assembled projects once as Parquet under the
         checkpoint folder, so that plans with several branches over the population
         read only the columns they need of that, instead of re-reading and
         re-shuffling the raw collections for each branch."""
         self.inputs = inputs
-        self.smells = tuple(smells)
+        self.smells = tuple(smells or smell_columns(inputs.reports.schema))
         self.arrays = arrays
         self.created = created
         self.materialize = materialize
@@ -53,11 +55,7 @@ class Study:
     @cached_property
     def levels(self) -> DataFrame:
         df = asm.with_levels(self.assembly)
-        if self.materialize:
-            path = work_location(df.sparkSession, "assembly")
-            df.write.parquet(path)
-            df = df.sparkSession.read.schema(df.schema).parquet(path)
-        return df
+        return written(df, "assembly") if self.materialize else df
 
     @cached_property
     def analysed(self) -> DataFrame:
@@ -154,6 +152,34 @@ class Study:
             *[pct_label(f"pct{p}").alias(f"label{p}") for p in THRESHOLD_PERCENTS],
         )
 
+    def smell_overview(self, catalog: DataFrame) -> DataFrame:
+        """Per smell of the reports: how it is measured, its category where the catalog knows
+        it, how often originals show it, its thresholds and the share above each."""
+        measures = F.create_map(*[F.lit(x) for s in self.smells for x in (s, measure_of(s))])
+        found = self.smell_prevalence().select("smell", measures[F.col("smell")].alias("measure"), "n_found", F.col("pct").alias("pct_found"))
+        categories = catalog.select(F.col("code").alias("smell"), "category")
+        figures = [f"{kind}{p}" for kind in ("t", "pct") for p in THRESHOLD_PERCENTS]
+        return found.join(categories, "smell", "left").join(self.risk_table(), "smell", "left").select("smell", "measure", "category", "n_found", "pct_found", *figures)
+
+    def creator_smell_trend(self, least: int = 3) -> DataFrame:
+        """Per creator with at least ``least`` dated originals: does smell density fall over time?
+
+        The slope comes from moments that combine before the shuffle, so a creator with a
+        tenth of all projects needs no task of its own.
+        """
+        density = sum((F.col(s) for s in DENSITY_SMELLS), F.lit(0.0))
+        years = F.unix_micros("created") / F.lit(365.25 * 86_400_000_000)
+        dated = self.originals.where(F.col("created").isNotNull()).select("creator", "created", density.alias("density"), years.alias("years"))
+        trend = dated.groupBy("creator").agg(
+            F.count("*").alias("n_originals"),
+            F.min("created").alias("first_created"),
+            F.max("created").alias("last_created"),
+            F.avg("density").alias("mean_density"),
+            (F.round(F.regr_slope("density", "years"), 9) + F.lit(0.0)).alias("slope_per_year"),
+        )
+        several = trend.where((F.col("n_originals") >= least) & (F.col("first_created") < F.col("last_created")))
+        return several.withColumn("falling", F.col("slope_per_year") < 0)
+
     def category_means(self, category: str) -> DataFrame:
         members = CATEGORIES[category]
         return agg.segment_means(self.originals, members).select(*SEGMENT, "n_projects", *members)
@@ -479,6 +505,10 @@ def remix_smell_inheritance(spark, location):
     return _study(spark, location, materialize=True).remix_smell_inheritance()
 
 
+def creator_smell_trend(spark, location):
+    return _study(spark, location, created=True).creator_smell_trend()
+
+
 def size_mastery_cube(spark, location):
     return _study(spark, location).size_mastery_cube()
 

@@ -58,6 +58,8 @@ CREATOR_DUMP_DDL = "dump_file string, byte_offset bigint, document binary"
 SMELL_CATALOG_DDL = "code string, name string, category string, measure string, legacy_code string"
 TEMPLATES_DDL = "collection string, document string"
 
+DELIVERIES_DDL = "delivery_id bigint, batch_no bigint, collection string, landing_file string, file_row bigint, _id bigint, analyzed_at timestamp"
+
 TABLE_DDL: dict[str, str] = {
     "project_metadata": METADATA_DDL,
     "reports": REPORTS_DDL,
@@ -67,6 +69,7 @@ TABLE_DDL: dict[str, str] = {
     "creator_dump": CREATOR_DUMP_DDL,
     "smell_catalog": SMELL_CATALOG_DDL,
     "templates": TEMPLATES_DDL,
+    "deliveries": DELIVERIES_DDL,
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the study relies on: AQE for skew splitting and partition coalescing,
 # UTC for every timestamp, and no web UI.
@@ -61,6 +61,13 @@ def work_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/blocklens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored as Parquet under the checkpoint root, so that several branches of a plan read it once computed."""
+    path = work_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(location: str, table: str, fmt: str = "parquet") -> str:
     """Path of a named table inside an input folder."""
     suffix = {"parquet": ".parquet", "json": ".json", "csv": ".csv"}.get(fmt, "")

@@ -111,25 +111,6 @@ def write_collection(
         writer.save(path)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Conform a frame to a template schema: missing fields become null, extra fields
-    go, and nested structs are conformed field by field."""
-
-    def cast_to(expr: F.Column, have: T.DataType | None, want: T.DataType) -> F.Column:
-        if have is None:
-            return F.lit(None).cast(want)
-        if isinstance(want, T.StructType) and isinstance(have, T.StructType):
-            have_fields = {f.name: f.dataType for f in have.fields}
-            inner = [cast_to(expr.getField(f.name), have_fields.get(f.name), f.dataType).alias(f.name) for f in want.fields]
-            return F.when(expr.isNull(), F.lit(None).cast(want)).otherwise(F.struct(*inner))
-        if have == want:
-            return expr
-        return F.try_cast(expr, want) if hasattr(F, "try_cast") else expr.cast(want)
-
-    present = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*[cast_to(F.col(f"`{f.name}`"), present.get(f.name), f.dataType).alias(f.name) for f in schema.fields])
-
-
 @dataclass(frozen=True)
 class StudyInputs:
     """The four raw collections of the study, read with declared schemas."""
