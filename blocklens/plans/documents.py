@@ -9,8 +9,9 @@ from blocklens.catalog import SMELLS
 from blocklens.operators.current import latest_per_key
 from blocklens.plans.study import Study
 from blocklens.schemas import REPORTS_DDL, parse_ddl, schema_of
-from blocklens.session import work_location
+from blocklens.session import table_path, work_location
 from blocklens.sources import versioned
+from blocklens.sources.bson import write_bson_file
 from blocklens.sources.collections import load_inputs, read_collection, read_result, read_table, write_collection, write_results
 from blocklens.sources.legacy import import_legacy
 from blocklens.sources.templates import conform_documents, infer_json_schema, is_json_object, template_leaves, template_schema
@@ -151,15 +152,17 @@ REPORT_TABLES = (
 )
 
 
-def run_study(spark: SparkSession, source: str, target: str, fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
+def run_study(spark: SparkSession, source: str, target: str, fmt: str = "parquet", parallelism: int = 4, source_format: str = "parquet") -> DataFrame:
     """The full study from the four raw collections to published result tables.
 
+    ``source`` is a folder of tables or dump files, or with the ``source_format`` mongodb
+    the database that a location like ``mongodb://host/db`` names.
     All results share one assembly, written once as Parquet under the checkpoint
     folder (so a lost executor never recomputes it from the raw
     collections), and the small threshold table is kept for the risk results.  The
     fifteen tables replace those of an earlier run.  Returns the published risk table.
     """
-    study = Study(load_inputs(spark, source), arrays=True, materialize=True)
+    study = Study(load_inputs(spark, source, source_format), arrays=True, materialize=True)
     study.thresholds = study.thresholds.persist()
     results = {
         "dataset_summary": study.dataset_summary(),
@@ -184,5 +187,19 @@ def run_study(spark: SparkSession, source: str, target: str, fmt: str = "parquet
     return read_result(spark, target, "risk_table", schema, fmt)
 
 
+def dump_collections(spark: SparkSession, location: str, target: str) -> None:
+    """Write the four collections as one dump file each, with the current row of every key."""
+    for name, order in (("project_metadata", "crawled_at"), ("reports", "analyzed_at"), ("metrics", "analyzed_at"), ("creators", None)):
+        rows = read_table(spark, location, name)
+        write_bson_file(latest_per_key(rows, "_id", order, rows.columns) if order else rows, table_path(target, name, "bson"))
+
+
+def study_from_dump(spark: SparkSession, location: str) -> DataFrame:
+    """Dump the collections, then run the study on nothing but the dump files."""
+    work = work_location(spark, "dump")
+    dump_collections(spark, location, work)
+    return run_study(spark, work, f"{work}-results", source_format="bson")
+
+
 def smell_study_report(spark: SparkSession, location: str) -> DataFrame:
     return run_study(spark, location, work_location(spark, "study-report"))

@@ -70,5 +70,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 def table_path(location: str, table: str, fmt: str = "parquet") -> str:
     """Path of a named table inside an input folder."""
-    suffix = {"parquet": ".parquet", "json": ".json", "csv": ".csv"}.get(fmt, "")
+    suffix = {"parquet": ".parquet", "json": ".json", "csv": ".csv", "bson": ".bson"}.get(fmt, "")
     return f"{location.rstrip('/')}/{table}{suffix}"

@@ -2,9 +2,10 @@
 decoding of BSON documents into typed rows.
 
 A dump file is a plain concatenation of BSON documents, as written by standard
-tools.  Reading yields one row per document, ``(dump_file, byte_offset, document)``,
-with one input partition per file; writing produces one file per task.  Decoding
-runs inside tasks on Arrow batches (``mapInPandas``).
+tools.  Reading yields one row per document, ``(dump_file, byte_offset, document)``; a
+large file is read by many tasks, and other tasks find where documents begin in it.
+Writing produces one file per task, or one file in all.  Decoding runs inside tasks on
+Arrow batches.
 
 Only the part of the BSON specification that such dumps use is encoded; decoding
 accepts every element type of the specification and rejects malformed bytes.
@@ -14,11 +15,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import io
+import json
 import struct
 import sys
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -229,6 +232,8 @@ def encode_document(doc: dict) -> bytes:
 # ---- the data source ------------------------------------------------------
 
 SPLIT_BYTES = 64 << 20
+# The greatest document that databases store, and the most that a row of malformed bytes holds.
+DOCUMENT_BYTES = 16 << 20
 
 
 def _filesystem(path: str):
@@ -246,6 +251,17 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return full if rest.startswith("//") else f"{scheme}://{rest}"
 
 
+def _dump_files(fs, root: str, suffix: str = ".bson") -> list:
+    """The dump files at a path, which is one of them or a folder, in the order of their names."""
+    import pyarrow.fs as pafs
+
+    info = fs.get_file_info(root)
+    if info.type == pafs.FileType.File:
+        return [info]
+    files = fs.get_file_info(pafs.FileSelector(root, recursive=True))
+    return sorted((f for f in files if f.type == pafs.FileType.File and f.path.endswith(suffix)), key=lambda f: f.path)
+
+
 class _FilePartition(InputPartition):
     """Whole documents of one file, from ``begin`` up to ``end``."""
 
@@ -260,12 +276,16 @@ class _Reader(DataSourceReader):
     def __init__(self, options: dict):
         self.path = options.get("path")
         self.suffix = options.get("suffix", ".bson")
-        self.split_bytes = int(options.get("splitBytes", SPLIT_BYTES))
+        self.split_bytes = int(options.get("splitBytes", 0))
+        self.cuts = json.loads(options.get("cuts", "{}"))
 
     def _cuts(self, fs, path: str, size: int) -> list[int]:
-        """Document starts about ``split_bytes`` apart, found by hopping over the length prefixes."""
+        """Where to divide a file: the document starts in option ``cuts``, or with option
+        ``splitBytes`` such starts about so far apart, found by hopping over the length prefixes."""
+        if path in self.cuts:
+            return [*self.cuts[path], size]
         cuts, at = [0], 0
-        if size > self.split_bytes:
+        if 0 < self.split_bytes < size:
             with fs.open_input_file(path) as fh:
                 while at + 4 <= size:
                     (length,) = struct.unpack("<i", fh.read_at(4, at))
@@ -277,16 +297,9 @@ class _Reader(DataSourceReader):
         return [*cuts, size]
 
     def partitions(self):
-        import pyarrow.fs as pafs
-
         fs, root = _filesystem(self.path)
-        info = fs.get_file_info(root)
-        if info.type == pafs.FileType.File:
-            files = [info]
-        else:
-            files = [f for f in fs.get_file_info(pafs.FileSelector(root, recursive=True)) if f.type == pafs.FileType.File and f.path.endswith(self.suffix)]
         out = []
-        for f in sorted(files, key=lambda f: f.path):
+        for f in _dump_files(fs, root, self.suffix):
             cuts = self._cuts(fs, f.path, f.size)
             out += [_FilePartition(f.path, f.path[len(root):].lstrip("/") or f.base_name, a, b, f.size) for a, b in zip(cuts, cuts[1:])]
         return out
@@ -300,8 +313,12 @@ class _Reader(DataSourceReader):
                 head = fh.read(4)
                 length = struct.unpack("<i", head)[0] if len(head) == 4 else 0
                 if length < 5 or at + length > partition.size:
-                    # The rest cannot be split into documents: hand it on as one malformed row.
-                    yield (partition.name, at, head + fh.read())
+                    # The rest cannot be split into documents: hand it on as malformed rows.
+                    while head:
+                        head += fh.read(DOCUMENT_BYTES - len(head))
+                        yield (partition.name, at, head)
+                        at += len(head)
+                        head = fh.read(4)
                     return
                 yield (partition.name, at, head + fh.read(length - 4))
                 at += length
@@ -394,16 +411,91 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(BsonDumpSource)
 
 
-def read_bson(spark: SparkSession, path: str) -> DataFrame:
-    """Raw documents of the dump files under ``path``: dump_file, byte_offset, document."""
+def _follow(data: bytes, at: int, stop: int, rest: int) -> int | None:
+    """The first document start at or after ``stop``, going from document to document; None where they break off.
+
+    ``rest`` bytes of the file are left from the beginning of ``data``.
+    """
+    while at < stop:
+        length = int.from_bytes(data[at : at + 4], "little", signed=True) if at + 4 <= len(data) else 0
+        end = at + length
+        if length < 5 or end > rest or (end <= len(data) and data[end - 1]):
+            return None
+        at = end
+    return at
+
+
+def _first_document(data: bytes, stop: int, rest: int) -> tuple[int, int] | None:
+    """The first place before ``stop`` from which documents follow each other until there, and where they lead."""
+    raw = np.frombuffer(data, np.uint8)
+    for low in range(0, stop, 1 << 20):
+        part = raw[low : low + (1 << 20) + 4].astype(np.int64)
+        lengths = part[:-4] | part[1:-3] << 8 | part[2:-2] << 16 | part[3:-1] << 24
+        for at in (np.flatnonzero((lengths >= 5) & (lengths <= DOCUMENT_BYTES) & (part[4:] < 0x80)) + low).tolist():
+            end = _follow(data, at, stop, rest) if at < stop else None
+            if end is not None:
+                return at, end
+    return None
+
+
+def plan_cuts(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> dict[str, list[int]]:
+    """Document starts at which large dump files can be divided, per file.
+
+    Tasks look at one range of ``split_bytes`` each.  They can't know where its first
+    document begins, so each takes the first place from which documents follow each other
+    to the end of the range, and tells where they lead.  A range is right if the one before
+    leads to its start; any other is followed again from there.  Two numbers per range reach
+    the driver.
+    """
+    fs, root = _filesystem(path)
+    files = {f.path: f.size for f in _dump_files(fs, root) if f.size > split_bytes}
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, _ = _filesystem(path)
+        for batch in batches:
+            for file, begin, size, start in zip(*(c.to_pylist() for c in batch.columns)):
+                with reader.open_input_file(file) as source:
+                    data = source.read_at(min(split_bytes + 4, size - begin), begin)
+                stop, rest = min(split_bytes, size - begin), size - begin
+                found = _first_document(data, stop, rest) if start < 0 else (start - begin, _follow(data, start - begin, stop, rest))
+                start, end = (None, None) if found is None else (found[0] + begin, None if found[1] is None else found[1] + begin)
+                yield pa.RecordBatch.from_pylist([{"file": file, "begin": begin, "start": start, "end": end}], schema=out)
+
+    out = pa.schema([("file", pa.string()), ("begin", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+
+    def ranges(rows: list[tuple]) -> dict[tuple[str, int], tuple]:
+        table = spark.createDataFrame(rows, "file string, begin long, size long, start long").repartition(len(rows), "file", "begin")
+        return {(r["file"], r["begin"]): (r["start"], r["end"]) for r in table.mapInArrow(look, "file string, begin long, start long, end long").collect()}
+
+    seen = ranges([(f, b, size, -1 if b else 0) for f, size in files.items() for b in range(0, size, split_bytes)]) if files else {}
+    cuts = {}
+    for file, size in files.items():
+        at, cuts[file] = 0, []
+        for begin in range(0, size, split_bytes):
+            if at is None or at >= begin + split_bytes:
+                continue  # no document begins here
+            start, end = seen[file, begin]
+            if start != at:
+                end = ranges([(file, begin, size, at)])[file, begin][1]
+            cuts[file].append(at)
+            at = end
+    return cuts
+
+
+def read_bson(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Raw documents of the dump files under ``path``: dump_file, byte_offset, document.
+
+    Files over ``split_bytes`` are read by several tasks.
+    """
     register(spark)
-    return spark.read.format("bson").load(_qualified(spark, path))
+    full = _qualified(spark, path)
+    return spark.read.format("bson").option("cuts", json.dumps(plan_cuts(spark, full, split_bytes))).load(full)
 
 
-def read_bson_documents(spark: SparkSession, path: str, schema: T.StructType, keyed: bool = False, key_field: str = "_id") -> DataFrame:
+def read_bson_documents(spark: SparkSession, path: str, schema: T.StructType, keyed: bool = False, key_field: str = "_id", split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Typed documents of the dump files under ``path``; malformed documents are left
     out.  ``keyed=True`` returns (key, value) pairs keyed by the document's ``_id``."""
-    decoded = decode_to_schema(read_bson(spark, path), schema, keep=())
+    decoded = decode_to_schema(read_bson(spark, path, split_bytes), schema, keep=())
     docs = decoded.where(F.col("error").isNull()).select(*[F.col(f"`{f.name}`") for f in schema.fields])
     if not keyed:
         return docs
@@ -429,6 +521,34 @@ def write_bson(df: DataFrame, path: str, key: str | None = None) -> None:
     out.write.format("bson").mode("append").option("path", _qualified(spark, path)).option("datetimeFields", ",".join(stamps)).option("jobId", uuid.uuid4().hex[:8]).save()
 
 
+def write_bson_file(df: DataFrame, file: str) -> None:
+    """Export a table as one dump file, in place of an earlier one.
+
+    Many tasks encode documents into parts beside the file; one task then joins these, a
+    piece at a time, as the bytes of one file have to be written in order.
+    """
+    spark, full = df.sparkSession, _qualified(df.sparkSession, file)
+    parts = f"{full}-{uuid.uuid4().hex[:12]}"
+    write_bson(df, parts)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = _filesystem(parts)
+        _, target = _filesystem(full)
+        for batch in batches:
+            with fs.open_output_stream(f"{root}/joined") as out:
+                for part in _dump_files(fs, root):
+                    with fs.open_input_stream(part.path) as source:
+                        while piece := source.read(1 << 22):
+                            out.write(piece)
+            fs.move(f"{root}/joined", target)
+            yield batch
+
+    spark.range(0, 1, 1, 1).mapInArrow(join, "id long").collect()
+    fs, root = _filesystem(parts)
+    for part in _dump_files(fs, root):
+        fs.delete_file(part.path)
+
+
 # ---- typed decoding -------------------------------------------------------
 
 def _leaf_columns(schema: T.StructType, prefix: str = "") -> list[tuple[str, T.DataType]]:

@@ -1,7 +1,7 @@
 """Collection scans and sinks over file formats and the MongoDB Spark connector.
 
 A collection location is a URI.  ``parquet``, ``json`` and ``csv`` locations are
-folders of files; ``mongodb`` locations are handed to the public MongoDB Spark
+folders of files; ``bson`` locations are dump files or folders of them; ``mongodb`` locations are handed to the public MongoDB Spark
 Connector (``format("mongodb")``), which must be on the classpath.  Options given
 by the caller always override options carried by the location.
 """
@@ -17,9 +17,7 @@ from pyspark.sql import types as T
 
 from blocklens.schemas import schema_of
 from blocklens.session import table_path
-
-FILE_FORMATS = ("parquet", "json", "csv")
-
+from blocklens.sources.bson import read_bson_documents
 
 def _location_options(uri: str, fmt: str) -> tuple[str, dict[str, str]]:
     """Split a location into (path or connection, options carried in its query string)."""
@@ -62,6 +60,8 @@ def read_collection(
     """
     path, opts = _location_options(uri, fmt)
     opts.update(options or {})
+    if fmt == "bson":
+        return read_bson_documents(spark, path, schema, keyed)
     reader = spark.read.format(fmt).options(**opts)
     if schema is not None:
         reader = reader.schema(schema)
@@ -96,15 +96,18 @@ def write_collection(
     fmt: str = "parquet",
     key: str | None = None,
     options: dict[str, str] | None = None,
-    mode: str = "overwrite",
+    mode: str | None = None,
 ) -> None:
     """Write a table to a collection.  Input is bare documents, or pairs when ``key``
-    names the key column of a (key, value) frame.  Empty input is allowed."""
+    names the key column of a (key, value) frame.  Empty input is allowed.
+
+    By default a database collection gains the documents and keeps what it holds, and a
+    folder of files is replaced; ``mode`` "append" or "overwrite" says otherwise."""
     if key is not None:
         df = from_pairs(df, key=key)
     path, opts = _location_options(uri, fmt)
     opts.update(options or {})
-    writer = df.write.format(fmt).mode(mode).options(**opts)
+    writer = df.write.format(fmt).mode(mode or ("append" if fmt == "mongodb" else "overwrite")).options(**opts)
     if fmt == "mongodb":
         writer.save()
     else:

@@ -109,3 +109,23 @@ def test_one_file_is_read_by_several_tasks(spark, tmp_path):
     assert df.rdd.getNumPartitions() > 3
     rows = sorted(df.collect(), key=lambda r: r.byte_offset)
     assert [bytes(r.document) for r in rows] == [*docs, b"\x40\x00\x00\x00cut off"]
+
+
+def test_tasks_find_documents_in_a_large_file(spark, tmp_path):
+    # Documents inside a binary value look like documents of the file.
+    inner = b"".join(encode_document({"_id": i, "n": None}) for i in range(400))
+    docs = [encode_document({"_id": i, "text": "x" * (i * 37 % 900), "copy": inner if i % 50 == 7 else None}) for i in range(400)]
+    (tmp_path / "large.bson").write_bytes(b"".join(docs))
+    (tmp_path / "broken.bson").write_bytes(b"".join(docs[:100]) + b"\x40\x00\x00\x00cut off")
+    (tmp_path / "small.bson").write_bytes(docs[0])
+    for size in (5000, 20001, 10**6):
+        df = read_bson(spark, str(tmp_path), split_bytes=size)
+        assert size > 10**5 or df.rdd.getNumPartitions() > 10
+        got = {name: [bytes(r.document) for r in df.where(F.col("dump_file") == name).orderBy("byte_offset").collect()] for name in ("large.bson", "broken.bson", "small.bson")}
+        assert got == {"large.bson": docs, "broken.bson": [*docs[:100], b"\x40\x00\x00\x00cut off"], "small.bson": docs[:1]}
+
+
+def test_study_of_a_dump_equals_the_study(spark, tiny):
+    from blocklens.plans import documents, study
+
+    assert sorted(documents.study_from_dump(spark, tiny).collect()) == sorted(study.risk_table(spark, tiny).collect())
