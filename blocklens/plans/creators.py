@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from blocklens.operators.current import latest_per_key
 from blocklens.schemas import MASTERY_FIELDS, SUB_SCORES, parse_ddl, schema_of
 from blocklens.session import work_location
-from blocklens.sources import versioned
 from blocklens.sources.bson import decode_to_schema, read_bson, read_bson_documents, write_bson
-from blocklens.sources.collections import to_pairs
-from blocklens.sources.collections import read_table
+from blocklens.sources.collections import read_table, to_pairs
+from blocklens.sources.published import new_table, publish, published
 
 # Shape of a re-assessed creator document in a dump.
 DUMP_DOCUMENT_DDL = (
@@ -92,17 +91,15 @@ def merge_creators(creators: DataFrame, decoded: DataFrame, existing: DataFrame
     return latest_per_key(union, "creator", ["as_of", "_rank", "_file", "_offset"], cols)
 
 
-def refresh_creators_job(spark: SparkSession, creators: DataFrame, decoded: DataFrame, table: str) -> DataFrame:
-    """Merge into the stored creators table at ``table`` and return it."""
-    schema = parse_ddl(MERGED_DDL)
-    existing = versioned.read_latest(spark, table, schema)
-    versioned.commit(merge_creators(creators, decoded, existing), table)
-    return versioned.read_latest(spark, table, schema)
+def refresh_creators_job(spark: SparkSession, creators: DataFrame, decoded: DataFrame, table: str, folder: str) -> DataFrame:
+    """Merge into the published table of creators, whose files lie in ``folder``, and return it."""
+    publish({table: merge_creators(creators, decoded, published(spark, table))}, folder)
+    return published(spark, table)
 
 
 def creator_refresh_merge(spark: SparkSession, location: str) -> DataFrame:
     decoded, _ = decode_creator_dump(read_table(spark, location, "creator_dump"))
-    return refresh_creators_job(spark, read_table(spark, location, "creators"), decoded, work_location(spark, "creators-merged"))
+    return refresh_creators_job(spark, read_table(spark, location, "creators"), decoded, new_table("creators"), work_location(spark, "creators-merged"))
 
 
 def bson_roundtrip_job(spark: SparkSession, creators: DataFrame, target: str) -> DataFrame:

@@ -10,10 +10,10 @@ from blocklens.operators.current import latest_per_key
 from blocklens.plans.study import Study
 from blocklens.schemas import REPORTS_DDL, parse_ddl, schema_of
 from blocklens.session import table_path, work_location
-from blocklens.sources import versioned
 from blocklens.sources.bson import write_bson_file
 from blocklens.sources.collections import load_inputs, read_collection, read_result, read_table, write_collection, write_results
 from blocklens.sources.legacy import import_legacy
+from blocklens.sources.published import new_table, publish, published
 from blocklens.sources.templates import conform_documents, infer_json_schema, is_json_object, template_leaves, template_schema
 
 # JSON timestamps written and read with microseconds, so that a round trip keeps them.
@@ -69,18 +69,16 @@ def merge_reports(reports: DataFrame, imported: DataFrame, existing: DataFrame |
     return latest_per_key(union, "_id", ["analyzed_at", "_rank"], cols)
 
 
-def upsert_reports_job(spark: SparkSession, reports: DataFrame, imported: DataFrame, table: str) -> DataFrame:
-    """Merge into the stored current-reports table at ``table`` and return it."""
-    schema = parse_ddl(REPORTS_DDL)
-    existing = versioned.read_latest(spark, table, schema)
-    versioned.commit(merge_reports(reports, imported, existing), table)
-    return versioned.read_latest(spark, table, schema)
+def upsert_reports_job(spark: SparkSession, reports: DataFrame, imported: DataFrame, table: str, folder: str) -> DataFrame:
+    """Merge into the published table of current reports, whose files lie in ``folder``, and return it."""
+    publish({table: merge_reports(reports, imported, published(spark, table))}, folder)
+    return published(spark, table)
 
 
 def report_upsert(spark: SparkSession, location: str) -> DataFrame:
     work = work_location(spark, "report-upsert")
     imported = legacy_import_job(spark, read_table(spark, location, "report_docs"), f"{work}/legacy")
-    return upsert_reports_job(spark, read_table(spark, location, "reports"), imported, f"{work}/current_reports")
+    return upsert_reports_job(spark, read_table(spark, location, "reports"), imported, new_table("current_reports"), work)
 
 
 def detector_diff(current: DataFrame, legacy: DataFrame, smells=SMELLS) -> DataFrame:
