@@ -232,6 +232,15 @@ SELECT created_year, smell, count(*) FILTER (WHERE v > 0)::BIGINT AS n_found, co
        100e0 * count(*) FILTER (WHERE v > 0) / count(*) AS pct
 FROM dl GROUP BY created_year, smell"""
 
+CREATOR_SMELL_TREND_SQL = f"""WITH {STUDY_CTES},
+d AS (SELECT creator, created, DC + DV + TFGS + TLS AS density, epoch_us(created) / (365.25 * 86400e6) AS years FROM ori WHERE created IS NOT NULL),
+t AS (
+  SELECT creator, count(*)::BIGINT AS n_originals, min(created) AS first_created, max(created) AS last_created,
+         avg(density) AS mean_density, round(regr_slope(density, years), 9) AS slope_per_year
+  FROM d GROUP BY creator HAVING count(*) >= 3 AND min(created) < max(created)
+)
+SELECT *, slope_per_year < 0 AS falling FROM t"""
+
 SMELL_PROFILE_BY_CREATOR_SQL = f"""WITH {STUDY_CTES}, {_LONG}, {_LONG_PRO}, {_THRESH.format(g='', gp='', src='lngp')},
 fl AS (
   SELECT l._id, bool_or(coalesce(l.v > th.threshold, false)) AS above
@@ -368,6 +377,7 @@ STUDY_SQL: dict[str, str] = {
     "script_length_by_level": SCRIPT_LENGTH_BY_LEVEL_SQL,
     "thresholds_by_mastery_level": THRESHOLDS_BY_MASTERY_LEVEL_SQL,
     "prevalence_by_year": PREVALENCE_BY_YEAR_SQL,
+    "creator_smell_trend": CREATOR_SMELL_TREND_SQL,
     "smell_profile_by_creator": SMELL_PROFILE_BY_CREATOR_SQL,
     "remix_vs_original_smells": REMIX_VS_ORIGINAL_SMELLS_SQL,
     "size_mastery_cube": SIZE_MASTERY_CUBE_SQL,

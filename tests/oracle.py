@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = (
-    "project_metadata", "reports", "metrics", "creators", "report_docs", "creator_dump", "smell_catalog", "templates",
+    "project_metadata", "reports", "metrics", "creators", "report_docs", "creator_dump", "smell_catalog", "templates", "deliveries",
 )
 
 
