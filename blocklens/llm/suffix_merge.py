@@ -79,8 +79,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     change = np.ones(n + 1, bool)
     change[1:-1] = (place[1:] != place[:-1]) | (valid[1:] != valid[:-1])
     first, last = np.flatnonzero(valid & change[:-1]), np.flatnonzero(valid & change[1:])
+    # Anchors have low hashes, so these are mixed again to spread them evenly over buckets.
     # 48 bits tell prefixes apart; a chance match only sends a suffix in vain.
-    return prints[place[first]] >> np.uint64(16) << np.uint64(16), place[first], first, last
+    return arrays.mixed(prints[place[first]]) >> np.uint64(16) << np.uint64(16), place[first], first, last
 
 
 class Pack:
