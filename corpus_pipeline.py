@@ -2,8 +2,11 @@
 
 Each stage takes (spark, docs, folder) and returns the documents for the next one; the
 folder holds the tables that a stage needs besides documents.  Between stages the
-documents are written as Parquet, so a failed run resumes from whole tables and a lost
-executor repeats one stage at most.
+documents are written as Parquet, so a lost executor repeats parts of one stage at most.  A
+run that fails as a whole starts again from the raw documents.
+
+Every stage takes null and empty texts, repeated rows and an empty table, as its operator
+does; the packed result has at least one token id for each document that is left.
 """
 
 from __future__ import annotations
