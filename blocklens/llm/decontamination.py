@@ -16,10 +16,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blocklens.llm.work import stored
 from blocklens.session import table_path
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 100_000_000
 BLOCKS = "array<struct<g:int,hash:bigint,begin:int,near:array<string>>>"
 
 
@@ -29,9 +30,9 @@ def normalised_words(text: str) -> Column:
     return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), SEPARATORS), "")
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """The table with a broadcast hint if its counted rows fit; otherwise Spark shuffles both sides."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+def _small(table: DataFrame, size: Column) -> DataFrame:
+    """The table with a broadcast hint if its measured rows fit; otherwise Spark shuffles both sides."""
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES else table
 
 
 def _runs(words: str, size: Column | int) -> Column:
@@ -62,7 +63,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     occurring windows), items_sha256 (of their sorted, comma-joined ids), contaminated,
     items.
     """
-    windows = benchmark_windows(benchmark, size).cache()
+    windows = stored(benchmark_windows(benchmark, size), "windows")
     lengths = sorted(r["n"] for r in windows.select("n").distinct().collect())
     # A window of n words always covers a block of half its length that starts at a multiple of it.
     blocks = {g: [n for n in lengths if (n + 1) // 2 == g] for g in sorted({(n + 1) // 2 for n in lengths})}
@@ -76,12 +77,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
         count = F.floor(F.size("words") / g).cast("int")
         return F.when(count > 0, F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), block)).otherwise(F.array().cast(BLOCKS))
 
-    # One more entry without a block keeps documents in which nothing is found.
-    none = F.array(F.struct(F.lit(0).alias("g"), F.lit(0).cast("long").alias("hash"), F.lit(0).alias("begin"), F.array().cast("array<string>").alias("near")))
+    # One more entry without a block keeps documents in which nothing is found.  Its keys
+    # differ from row to row, here and below, so that a shuffle spreads these entries.
+    none = F.array(F.struct(F.lit(0).alias("g"), F.col("row").alias("hash"), F.lit(0).alias("begin"), F.array().cast("array<string>").alias("near")))
     cuts = words.select("doc_id", "row", F.size("words").alias("n_words"), F.inline(F.concat(none, *[cut(g) for g in blocks])))
     known = [windows.where(F.col("n").isin(ns)).select(F.lit(g).alias("g"), F.explode(_runs("window", g)).alias("run")).select("g", F.xxhash64("run").alias("hash")) for g, ns in blocks.items()]
-    start = docs.sparkSession.range(1).select(F.lit(0).alias("g"), F.lit(0).cast("long").alias("hash"))
-    found = cuts.join(_small(reduce(DataFrame.unionByName, known, start).distinct()), ["g", "hash"], "left_semi")
+    start = docs.sparkSession.range(0).select(F.lit(0).alias("g"), F.col("id").alias("hash"))
+    runs = reduce(DataFrame.unionByName, known, start).distinct().withColumn("known", F.lit(True))
+    found = cuts.join(_small(runs, F.lit(16)), ["g", "hash"], "left").where(F.col("known") | (F.col("g") == 0))
 
     def attempts(g: int, n: int) -> Column:
         return F.when(F.col("g") == g, F.transform(_runs("near", n), lambda w, i: F.struct((F.col("begin") + i).alias("at"), F.lit(n).alias("n"), w.alias("window"))))
@@ -89,7 +92,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) ->
     tried = [attempts(g, n) for g, ns in blocks.items() for n in ns]
     nothing = F.array().cast("array<struct<at:int,n:int,window:array<string>>>")
     tries = found.select("doc_id", "row", "n_words", F.inline_outer(F.concat(nothing, *[F.coalesce(t, nothing) for t in tried])))
-    hits = tries.join(_small(windows), ["n", "window"], "left")
+    keyed = tries.withColumns({"n": F.coalesce("n", F.lit(0)), "window": F.coalesce("window", F.array(F.col("row").cast("string")))})
+    hits = keyed.join(_small(windows, 50 + F.octet_length(F.concat_ws(",", "window", "items"))), ["n", "window"], "left")
     each = hits.groupBy("row", "doc_id").agg(
         F.first("n_words").cast("long").alias("n_words"),
         F.sort_array(F.collect_set(F.when(F.col("items").isNotNull(), F.struct("at", (F.col("at") + F.col("n")).alias("end"))))).alias("spans"),

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from rows import TEXTS, by_id, documents, prose
 
 from blocklens.llm import decontamination, license_scan, quality_classifier, quality_rules
@@ -79,7 +80,11 @@ def test_held_out_labels_are_not_used(spark):
     assert all(abs(one[i]["score"] - two[i]["score"]) < 1e-9 for i in one)
 
 
-def test_contamination(spark):
+@pytest.mark.parametrize("broadcast_bytes", [100_000_000, -1])
+def test_contamination(spark, monkeypatch, request, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
     words = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     items = [(1, " ".join(TEXTS[0].split()[20:45])), (2, "One, TWO three!"), (3, None), (4, "..."), (10, " ".join(TEXTS[0].split()[40:52])), (5, "naïve café"), (6, "never found")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
