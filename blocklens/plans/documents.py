@@ -14,7 +14,7 @@ from blocklens.sources.bson import write_bson_file
 from blocklens.sources.collections import load_inputs, read_collection, read_result, read_table, write_collection, write_results
 from blocklens.sources.legacy import import_legacy
 from blocklens.sources.published import new_table, publish, published
-from blocklens.sources.templates import conform_documents, infer_json_schema, is_json_object, template_leaves, template_schema
+from blocklens.sources.templates import conform_documents, is_json_object, template_leaves, template_schema, trimmed
 
 # JSON timestamps written and read with microseconds, so that a round trip keeps them.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -39,7 +39,7 @@ def inferred_scan(spark: SparkSession, location: str, sampling_ratio: float = 1.
     lines and read back by the JSON source with schema inference."""
     docs = read_table(spark, location, "report_docs").where(is_json_object(F.col("doc")))
     path = work_location(spark, "inferred-scan")
-    docs.select(F.trim("doc").alias("value")).write.mode("overwrite").text(path)
+    docs.select(trimmed(F.col("doc")).alias("value")).write.mode("overwrite").text(path)
     return spark.read.option("samplingRatio", str(sampling_ratio)).json(path)
 
 

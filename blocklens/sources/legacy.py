@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from blocklens.catalog import LEGACY_CODES, SMELLS
 from blocklens.schemas import SMELL_STRUCTS, parse_ddl
-from blocklens.sources.templates import is_json_object
+from blocklens.sources.templates import STRICT, is_json_object, trimmed
 
 _DIGITS = r"^[0-9]+$"
 
@@ -20,10 +20,6 @@ def _legacy_name(code: str) -> str:
     return code
 
 
-# Texts such as "NaN" are not numbers.
-NUMBERS = {"allowNonNumericNumbers": "false"}
-
-
 def _as_double(dt: T.DataType) -> T.DataType:
     """The same shape with every bigint field read as double (to accept 5.0 for 5)."""
     if isinstance(dt, T.StructType):
@@ -51,14 +47,14 @@ def parse_legacy(docs: DataFrame, column: str = "doc") -> DataFrame:
     double_schema = T.StructType([T.StructField(f.name, _as_double(f.dataType)) for f in body.fields])
     id_text = T.StructType([T.StructField("_id", T.StringType())])
     id_long = T.StructType([T.StructField("_id", T.StructType([T.StructField("$numberLong", T.StringType())]))])
-    text = F.trim(F.col(column))
+    text = trimmed(F.col(column))
     parsed = docs.withColumns(
         {
             "_obj": is_json_object(F.col(column)),
-            "_l": F.from_json(text, long_schema, NUMBERS),
-            "_d": F.from_json(text, double_schema, NUMBERS),
-            "_s": F.from_json(text, id_text),
-            "_n": F.from_json(text, id_long),
+            "_l": F.from_json(text, long_schema, STRICT),
+            "_d": F.from_json(text, double_schema, STRICT),
+            "_s": F.from_json(text, id_text, STRICT),
+            "_n": F.from_json(text, id_long, STRICT),
         }
     )
     id_string = F.col("_s._id")

@@ -9,6 +9,15 @@ from pyspark.sql import types as T
 from blocklens.session import work_location
 
 
+# Only what the JSON standard allows: no single quotes, and texts such as "NaN" aren't numbers.
+STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def trimmed(text: F.Column) -> F.Column:
+    """A text without white space at its ends."""
+    return F.trim(text, F.lit(" \t\n\r\f\v"))
+
+
 def infer_json_schema(spark: SparkSession, lines: DataFrame, column: str, name: str = "json-lines") -> T.StructType:
     """Schema that Spark's JSON reader infers from a column of JSON documents.
 
@@ -18,7 +27,7 @@ def infer_json_schema(spark: SparkSession, lines: DataFrame, column: str, name:
     """
     path = work_location(spark, name)
     # A raw line break never stands inside a JSON string, so a blank can take its place.
-    lines.select(F.translate(F.trim(F.col(column)), "\r\n", "  ").alias("value")).write.mode("overwrite").text(path)
+    lines.select(F.translate(trimmed(F.col(column)), "\r\n", "  ").alias("value")).write.mode("overwrite").text(path)
     return spark.read.json(path).schema
 
 
@@ -69,9 +78,9 @@ def is_json_object(doc: F.Column) -> F.Column:
     Spark's parser stops at the end of the first value.  Wrapped in brackets and in
     braces, a text with anything after its object is malformed in at least one of them.
     """
-    text = F.trim(doc)
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    nested = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "x string")
+    text = trimmed(doc)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
+    nested = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "x string", STRICT)
     return F.coalesce(text.startswith("{") & (F.size(listed) == 1) & nested["x"].isNotNull(), F.lit(False))
 
 
@@ -79,5 +88,5 @@ def conform_documents(docs: DataFrame, column: str, schema: T.StructType) -> Dat
     """Parse JSON documents into ``schema``: values of the wrong JSON type become null,
     missing fields null and extra fields are dropped.  Lines that are not one JSON
     object give no row."""
-    parsed = docs.where(is_json_object(F.col(column))).select(F.from_json(F.trim(F.col(column)), schema).alias("_d"))
+    parsed = docs.where(is_json_object(F.col(column))).select(F.from_json(trimmed(F.col(column)), schema, STRICT).alias("_d"))
     return parsed.select(*[F.col("_d").getField(f.name).alias(f.name) for f in schema.fields])

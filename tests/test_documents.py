@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blocklens.plans.documents import detector_diff, merge_reports
 from blocklens.schemas import schema_of
@@ -81,3 +82,15 @@ def test_legacy_dates_without_zone_are_utc(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     expected = int(dt.datetime(2016, 7, 8, 2, 40, 15, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     assert micros == {1: expected, 2: expected}
+
+
+def test_only_standard_json_counts(spark):
+    # Made-up lines: a tab before the document, single quotes, a number written as text.
+    lines = [("d.json", 1, '\t{"_id": 1, "DC": {"count": 1, "groupSize": "NaN"}}\r\n'), ("d.json", 2, "{'_id': 2}"), ("d.json", 3, '{"_id": 3, "DC": {"count": 1, "groupSize": 4}}')]
+    rows = spark.createDataFrame(lines, "source_file string, line_no bigint, doc string")
+    got = conform_documents(rows, "doc", T._parse_datatype_string("_id bigint, DC struct<groupSize:double>")).collect()
+    assert sorted((r._id, r.DC.groupSize) for r in got if r._id != 1) == [(3, 4.0)]
+    assert [r.DC and r.DC.groupSize for r in got if r._id == 1] == [None]
+    imported, quarantine = import_legacy(rows)
+    assert sorted(r._id for r in imported.collect()) == [1, 3]
+    assert [r.line_no for r in quarantine.collect()] == [2]

@@ -80,3 +80,33 @@ def test_full_study_run_publishes_every_result(spark, tiny, tmp_path):
     # A second run replaces the first.
     documents.run_study(spark, tiny, out)
     assert read_result(spark, out, "smell_prevalence", singles["smell_prevalence"](spark, tiny).schema).count() == 13
+
+
+def test_study_of_a_database_reads_its_collections(spark, tiny, tmp_path, monkeypatch):
+    from blocklens.plans import documents, study
+    from blocklens.sources import collections
+
+    asked = []
+
+    def connector(session, uri, fmt, schema):
+        opts = mongodb_options(uri)
+        asked.append((fmt, opts["database"], opts["collection"]))
+        return read_collection(session, f"{tiny}/{opts['collection']}.parquet", schema=schema)
+
+    want = study.risk_table(spark, tiny).collect()
+    monkeypatch.setattr(collections, "read_collection", connector)
+    risk = documents.run_study(spark, "mongodb://host/analysis", str(tmp_path), source_format="mongodb")
+    assert sorted(risk.collect()) == sorted(want)
+    assert sorted(asked) == [("mongodb", "analysis", name) for name in ("creators", "metrics", "project_metadata", "reports")]
+
+
+def test_databases_keep_their_documents(spark, tmp_path, monkeypatch):
+    saved = []
+    writer = type(spark.range(1).write)
+    mode = writer.mode
+    monkeypatch.setattr(writer, "mode", lambda self, value: saved.append(value) or mode(self, value))
+    monkeypatch.setattr(writer, "save", lambda self, *a, **b: None)
+    write_collection(spark.range(1), "mongodb://host/analysis.reports", "mongodb")
+    write_collection(spark.range(1), "mongodb://host/analysis.reports", "mongodb", mode="overwrite")
+    write_collection(spark.range(1), str(tmp_path))
+    assert saved == ["append", "overwrite", "overwrite"]
