@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_PIECES = 600_000
+MAX_PIECES = 600_000  # counts; a worker keeps a sixth of that with ids, as it holds them long after its task
 
 # Latin letters, digits, ASCII and general punctuation; of the white space only
 # blank and line feed.  NFC leaves them alone and their classes are old and stable.
@@ -75,6 +75,7 @@ class Encoder:
         self.kind = _kind(parsed)
         self.special = [t["content"] for t in parsed.get("added_tokens", [])]
         self.lengths = lengths
+        self.most = MAX_PIECES if lengths else MAX_PIECES // 6
         self.frequent = frequent or {}
         self.pieces = dict(self.frequent)
         self.words: dict = {}
@@ -102,7 +103,7 @@ class Encoder:
     def _learn(self, pieces: list[str]) -> None:
         """Store the ids of new pieces, put together from those of the words in them."""
         lead = "\u0120" if self.kind == "kept" else ""
-        if len(self.words) > MAX_PIECES:
+        if len(self.words) > self.most:
             self.words = {}
         words, tokenize = self.words, self.tokenizer.model.tokenize
         for piece in pieces:
@@ -127,7 +128,7 @@ class Encoder:
         if self.kind == "dropped" and not self.lengths:
             return self._encode_words(texts)
         split = [self._split(t) if t else [] for t in texts]
-        if len(self.pieces) > MAX_PIECES:
+        if len(self.pieces) > self.most:
             self.pieces = dict(self.frequent)
         found = [p and list(map(self.pieces.get, p)) for p in split]
         gaps = [i for i, values in enumerate(found) if values and None in values]
@@ -143,7 +144,7 @@ class Encoder:
         lists = pc.ascii_split_whitespace(pa.array(["" if i in whole or not t else t.lower() for i, t in enumerate(texts)], pa.large_string()))
         coded = lists.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(self.pieces) > MAX_PIECES:
+        if len(self.pieces) > self.most:
             self.pieces = dict(self.frequent)
         self.pieces[""] = b""  # white space at an end of a text
         self._learn([w for w in words if w not in self.pieces])
