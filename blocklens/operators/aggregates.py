@@ -53,6 +53,25 @@ def elements(df: DataFrame, array_col: str, keep: Sequence[str] = (), value: str
     return df.select(*keep, F.explode(array_col).alias(value)).where(F.col(value).isNotNull())
 
 
+def running_counts(freq: DataFrame, by: Sequence[str], value: str = "value", chunks: int = 64) -> DataFrame:
+    """Add to each distinct ``value`` of a group how many rows hold it or a lower one.
+
+    ``freq`` has one row per group and distinct value with its number of rows, ``_cnt``.
+    The distinct values of a group are cut into ``chunks`` ranges, and ranks are running
+    counts within a range on top of the small table of range totals, so no task holds all
+    values of a group.  Adds ``_upto`` and ``_n``, the number of rows of the group.
+    """
+    by = list(by)
+    edges = freq.groupBy(*by).agg(F.percentile_approx(value, [i / chunks for i in range(1, chunks)], 10000).alias("_edges"))
+    ranged = (freq.join(edges, by) if by else freq.crossJoin(edges)).withColumn("_range", F.size(F.filter("_edges", lambda e: e < F.col(value))))
+    group = Window.partitionBy(*by)
+    totals = ranged.groupBy(*by, "_range").agg(F.sum("_cnt").alias("_t"))
+    before = F.sum("_t").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_t")
+    totals = totals.select(*by, "_range", before.alias("_before"), F.sum("_t").over(group).alias("_n"))
+    inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(totals, [*by, "_range"]).withColumn("_upto", F.col("_before") + F.sum("_cnt").over(inside))
+
+
 def pooled_percentiles(
     values: DataFrame,
     percents: Sequence[int],
@@ -63,22 +82,12 @@ def pooled_percentiles(
 ) -> DataFrame:
     """Exact percentiles with linear interpolation at position p/100 * (n - 1).
 
-    Values are first counted per distinct value.  The distinct values of a group are cut
-    into ``chunks`` ranges, and ranks are running counts within a range on top of the
-    small table of range totals, so no task holds all values of a group.
+    Values are first counted per distinct value and ranked by ``running_counts``.
     Columns: by..., percent, value, n.  ``skeleton`` lists ``by`` keys that must appear
     even with no values.
     """
     by = list(by)
-    freq = values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    edges = freq.groupBy(*by).agg(F.percentile_approx(value, [i / chunks for i in range(1, chunks)], 10000).alias("_edges"))
-    ranged = (freq.join(edges, by) if by else freq.crossJoin(edges)).withColumn("_range", F.size(F.filter("_edges", lambda e: e < F.col(value))))
-    group = Window.partitionBy(*by)
-    totals = ranged.groupBy(*by, "_range").agg(F.sum("_cnt").alias("_t"))
-    before = F.sum("_t").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_t")
-    totals = totals.select(*by, "_range", before.alias("_before"), F.sum("_t").over(group).alias("_n"))
-    inside = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranged.join(totals, [*by, "_range"]).withColumn("_upto", F.col("_before") + F.sum("_cnt").over(inside))
+    ranked = running_counts(values.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt")), by, value, chunks)
 
     def at(p: int, rounded) -> Column:
         return F.min(F.when(F.col("_upto") > rounded((F.col("_n") - 1) * F.lit(p / 100.0)), F.col(value).cast("double")))

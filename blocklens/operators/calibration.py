@@ -81,8 +81,19 @@ def weighted_thresholds(
     ``skeleton`` lists the group keys that must appear (a group with no weight gets a
     null threshold).  Columns: groups..., percent, threshold.
     """
-    groups = list(groups)
     weights = integer_weights(long_df, groups, value, weight, resolution)
+    return thresholds_of_weights(weights, groups, skeleton, value, percents)
+
+
+def thresholds_of_weights(
+    weights: DataFrame,
+    groups: Sequence[str],
+    skeleton: DataFrame,
+    value: str = "value",
+    percents: Sequence[int] = THRESHOLD_PERCENTS,
+) -> DataFrame:
+    """Thresholds from the integer weights (``w``) of each group's distinct values."""
+    groups = list(groups)
     part = Window.partitionBy(*groups)
     running = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = weights.select(

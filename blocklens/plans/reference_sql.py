@@ -280,6 +280,15 @@ SELECT s.smell, n.n::BIGINT AS n_pairs, coalesce(a.p, 0)::BIGINT AS n_parent_has
        coalesce(a.g, 0)::DOUBLE / nullif(n.n - coalesce(a.p, 0), 0) AS gained_share
 FROM smells s CROSS JOIN n LEFT JOIN a ON a.smell = s.smell"""
 
+PROJECT_STANDING_SQL = f"""WITH {STUDY_CTES},
+known AS (SELECT _id, size_level, mastery_level, smell, v FROM (
+  SELECT o._id, o.size_level, o.mastery_level, s.smell, {_case_value("o.")} AS v FROM ori o CROSS JOIN smells s) WHERE v IS NOT NULL),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY size_level, mastery_level, smell) AS n_peers,
+         rank() OVER (PARTITION BY size_level, mastery_level, smell ORDER BY v) - 1 AS n_lower FROM known
+)
+SELECT _id, smell, size_level, mastery_level, v AS measure, n_peers, n_lower, 100e0 * n_lower / n_peers AS pct_lower FROM ranked"""
+
 SIZE_MASTERY_CUBE_SQL = f"""WITH {STUDY_CTES}
 SELECT size_level, mastery_level, count(*)::BIGINT AS n_projects, avg(n_smells) AS mean_smells, avg(bloc) AS mean_bloc
 FROM ori GROUP BY CUBE (size_level, mastery_level)"""
@@ -389,4 +398,5 @@ STUDY_SQL: dict[str, str] = {
     "smell_density_regression": SMELL_DENSITY_REGRESSION_SQL,
     "smell_measure_catalog": SMELL_MEASURE_CATALOG_SQL,
     "smell_study_report": RISK_TABLE_SQL,
+    "project_standing": PROJECT_STANDING_SQL,
 }

@@ -18,6 +18,9 @@ from blocklens.operators import aggregates as agg
 from blocklens.operators import assembly as asm
 from blocklens.operators.calibration import exceedance, thresholds_row, weighted_histogram, weighted_thresholds
 from blocklens.operators.measures import to_long, with_distinct_smells, with_measures
+from blocklens.operators.origins import smell_origins as trace_smells
+from blocklens.operators.stability import threshold_stability as jackknife
+from blocklens.operators.standing import standing
 from blocklens.session import table_path, written
 from blocklens.sources.collections import StudyInputs, load_inputs, read_table
 
@@ -509,6 +512,24 @@ def creator_smell_trend(spark, location):
     return _study(spark, location, created=True).creator_smell_trend()
 
 
+def project_standing(spark, location):
+    """Where each original stands on every smell among projects of its size and author mastery."""
+    study = _study(spark, location, materialize=True)
+    return standing(study.originals, study.smells, SEGMENT)
+
+
+def smell_origins(spark, location):
+    """The ancestor that introduced each smell of a remix."""
+    study = _study(spark, location, materialize=True)
+    return trace_smells(study.analysed, study.smells)
+
+
+def threshold_stability(spark, location):
+    """How far each threshold depends on which authors are in the proficient cohort."""
+    study = _study(spark, location, materialize=True)
+    return jackknife(study.proficient, study.smells)
+
+
 def size_mastery_cube(spark, location):
     return _study(spark, location).size_mastery_cube()
 
