@@ -213,6 +213,68 @@ def test_endorsement_clause_names_any_owner(spark):
     assert found_licenses(spark, [BSD % ""]) == [["BSD-2-Clause"]]
 
 
+GNU = """This %s is free software; you can redistribute it and/or
+modify it under the terms of the GNU %s General Public
+License as published by the Free Software Foundation; either
+version %s of the License, or (at your option) any later version.
+
+This %s is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+%s General Public License for more details."""
+
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted%s.
+
+THE SOFTWARE IS PROVIDED "AS IS"."""
+
+MORE_NOTICES = [
+    ("LGPL-2.1-or-later", GNU % ("library", "Lesser", "2.1", "library", "Lesser")),
+    ("LGPL-3.0-or-later", GNU % ("program", "Lesser", "3", "program", "Lesser")),
+    ("LGPL-2.0-or-later", GNU % ("library", "Library", "2", "library", "Library")),
+    ("AGPL-3.0-or-later", GNU % ("program", "Affero", "3", "program", "Affero")),
+    ("ISC", ISC % """, provided that the above
+copyright notice and this permission notice appear in all copies"""),
+    ("0BSD", ISC % ""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it."),
+    ("EPL-2.0", """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/"""),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:"""),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file LICENSE_1_0.txt)"),
+]
+
+
+def test_more_licenses(spark):
+    assert found_licenses(spark, [text for _, text in MORE_NOTICES]) == [[name] for name, _ in MORE_NOTICES]
+
+
+def test_every_notice_of_a_text_is_found(spark):
+    notices = dict([*NOTICES, *MORE_NOTICES, ("MIT", MIT), ("BSD-3-Clause", BSD % (ENDORSEMENT % "the owner")), ("BSD-2-Clause", BSD % "")])
+    pairs = [(a, b) for a in notices for b in notices if a != b]
+    texts = [f"{notices[a]}\n\nThe other part:\n\n{notices[b]}" for a, b in pairs]
+    wrong = [(pair, got) for pair, got in zip(pairs, found_licenses(spark, texts)) if got != sorted(pair)]
+    assert wrong == []
+
+
+def test_tags(spark):
+    tags = {
+        "// SPDX-License-Identifier: MIT\n#include <stdio.h>": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0 */": ["GPL-2.0-only"],
+        "# SPDX-License-Identifier: GPL-2.0+\nimport os": ["GPL-2.0-or-later"],
+        "<!-- SPDX-License-Identifier: (Apache-2.0 OR MIT) AND LGPL-2.1-only -->": ["Apache-2.0", "LGPL-2.1-only", "MIT"],
+        "; SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: Unheard-of-1.0": [],
+        "SPDX-License-Identifier:": [],
+        "The tag SPDX-License-Identifier: MIT is explained here.": [],
+    }
+    assert found_licenses(spark, list(tags)) == list(tags.values())
+
+
 def test_known_wordings_are_whole_sentences():
     wordings = [w for ways in license_scan.SENTENCES.values() for w in ways]
     assert [w for w in wordings if len(re.split(license_scan.SENTENCE_END, w)) > 1] == []
