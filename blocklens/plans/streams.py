@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklens.plans.study import Study
-from blocklens.session import work_location
+from blocklens.session import table_path, work_location
 from blocklens.sources.collections import StudyInputs, load_inputs
 from blocklens.streaming import reports as rs
 
@@ -17,7 +17,9 @@ def _paths(spark: SparkSession, name: str) -> rs.StreamPaths:
 
 
 def _stream(spark: SparkSession, location: str, with_order: bool = False) -> DataFrame:
-    return rs.report_stream(spark, location, pattern="reports.parquet", with_order=with_order)
+    # The table is one file or a folder of files.  A file stream takes a path for a folder,
+    # but a pattern, here of one name, for either.
+    return rs.report_stream(spark, table_path(location, "report[s]"), pattern="*", with_order=with_order)
 
 
 def report_stream_ingest(spark: SparkSession, location: str) -> DataFrame:

@@ -125,7 +125,13 @@ def ingest_hourly_runs(stream: DataFrame, paths: StreamPaths, max_lateness: str
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_v", F.lit(batch_id)).write.mode("overwrite").parquet(f"{paths.sink}/hourly/batch={batch_id}")
 
-    _run(hourly_runs(stream, max_lateness).writeStream.outputMode("update").foreachBatch(write), paths, "hourly")
+    conf, provider = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(provider)
+    conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        _run(hourly_runs(stream, max_lateness).writeStream.outputMode("update").foreachBatch(write), paths, "hourly")
+    finally:
+        conf.set(provider, before)
 
 
 def hourly_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:

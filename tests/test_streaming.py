@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from blocklens.operators.current import latest_per_key
+from blocklens.plans import streams
 from blocklens.schemas import schema_of
 from blocklens.sources.collections import read_table
 from blocklens.streaming import reports as rs
@@ -37,6 +41,28 @@ def land(spark, chunk, folder, i):
     os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
+@pytest.fixture(scope="module")
+def in_parts(tiny, tmp_path_factory) -> str:
+    """The tables with reports as a folder of three files, of which the first was written last."""
+    folder = str(tmp_path_factory.mktemp("in-parts"))
+    for name in ("project_metadata", "metrics", "creators"):
+        shutil.copyfile(f"{tiny}/{name}.parquet", f"{folder}/{name}.parquet")
+    os.mkdir(f"{folder}/reports.parquet")
+    rows = pq.read_table(f"{tiny}/reports.parquet")
+    size = len(rows) // 3 + 1
+    for i in range(3):
+        file = f"{folder}/reports.parquet/part-{i}.parquet"
+        pq.write_table(rows.slice(i * size, size), file)
+        os.utime(file, (1_700_000_000 - i, 1_700_000_000 - i))
+    return folder
+
+
+@pytest.mark.parametrize("name", ["hourly_analysis_counts"])
+def test_a_table_may_be_a_folder_of_files(spark, tiny, in_parts, name):
+    one, many = (getattr(streams, name)(spark, location).collect() for location in (tiny, in_parts))
+    assert one and sorted(many, key=str) == sorted(one, key=str)
+
+
 def test_ingest_survives_restart(spark, tiny, tmp_path):
     folder = str(tmp_path)
     pdf, chunks = split_reports(spark, tiny, folder)
