@@ -42,7 +42,9 @@ def hourly_analysis_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def late_report_audit(spark: SparkSession, location: str) -> DataFrame:
     paths = _paths(spark, "late-reports")
-    rs.ingest_late_rows(_stream(spark, location, with_order=True), paths)
+    # The files of a stored table follow each other by name, whenever each was written.
+    stored = _stream(spark, location, with_order=True).withColumn("_file_time", F.timestamp_seconds(F.lit(0)))
+    rs.ingest_late_rows(stored, paths)
     return rs.late_reports(spark, paths)
 
 
