@@ -57,7 +57,7 @@ def in_parts(tiny, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.mark.parametrize("name", ["hourly_analysis_counts", "late_report_audit", "report_stream_ingest", "risk_alerts"])
+@pytest.mark.parametrize("name", ["hourly_analysis_counts", "late_report_audit", "report_stream_ingest", "risk_alerts", "streaming_prevalence"])
 def test_a_table_may_be_a_folder_of_files(spark, tiny, in_parts, name):
     one, many = (getattr(streams, name)(spark, location).collect() for location in (tiny, in_parts))
     assert one and sorted(many, key=str) == sorted(one, key=str)
