@@ -1,11 +1,11 @@
 """Streaming jobs over a landing folder of smell-report files.
 
-State lives in Spark's own streaming state (checkpointed, exactly-once): the
-latest report per project is a ``max_by`` aggregation keyed by ``_id`` in update
-mode, and run counts per hour are a deduplication followed by a windowed
-aggregation.  Sinks are written by ``foreachBatch`` into one folder per
-micro-batch, overwritten on replay, so a restart from the checkpoint neither loses
-nor double-counts a batch; readers reduce the folders to the current answer.
+The latest report per project is kept in the sink table, of which each micro-batch
+writes a new version.  Run counts per hour are a deduplication followed by a windowed
+aggregation; their streaming state lies on disk, as it grows with the stream.  Sinks are
+written by ``foreachBatch`` into one folder per micro-batch, overwritten on replay, so a
+restart from the checkpoint neither loses nor double-counts a batch; readers reduce the
+folders to the current answer.
 Late rows are never dropped: no watermark is set unless a bound is given.
 """
 
@@ -59,10 +59,12 @@ def _run(query_builder, paths: StreamPaths, name: str):
 
 # ---- latest report per project --------------------------------------------
 
-def latest_reports(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: the report with the greatest analyzed_at per project."""
-    payload = F.struct(*[F.col(c) for c in REPORT_COLUMNS if c != "_id"])
-    return stream.groupBy("_id").agg(F.max_by(payload, "analyzed_at").alias("_r")).select("_id", "_r.*")
+def _merge(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
+    """Write the sink table's next version: the one before it with the reports of a micro-batch."""
+    rows = batch.select(*REPORT_COLUMNS)
+    if batch_id:
+        rows = rows.unionByName(_version(batch.sparkSession, paths, batch_id - 1))
+    latest_per_key(rows, "_id", "analyzed_at", REPORT_COLUMNS).write.mode("overwrite").parquet(f"{paths.sink}/reports/version={batch_id}")
 
 
 def ingest_report_stream(stream: DataFrame, paths: StreamPaths) -> None:
@@ -72,15 +74,7 @@ def ingest_report_stream(stream: DataFrame, paths: StreamPaths) -> None:
     the batch before it and writes the next one, with one row per project.  A batch that
     is repeated after a failure writes the same version again.
     """
-    spark = stream.sparkSession
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*REPORT_COLUMNS)
-        if batch_id:
-            rows = rows.unionByName(_version(spark, paths, batch_id - 1))
-        latest_per_key(rows, "_id", "analyzed_at", REPORT_COLUMNS).write.mode("overwrite").parquet(f"{paths.sink}/reports/version={batch_id}")
-
-    _run(latest_reports(stream).writeStream.outputMode("update").foreachBatch(merge), paths, "latest")
+    _run(stream.writeStream.foreachBatch(lambda batch, batch_id: _merge(batch, batch_id, paths)), paths, "latest")
 
 
 def _version(spark: SparkSession, paths: StreamPaths, number: int) -> DataFrame:
@@ -198,14 +192,17 @@ def ingest_alerts(stream: DataFrame, paths: StreamPaths, score) -> None:
     threshold) using static tables.  Each batch writes the alerts of every project
     it touched plus a marker row per project, so a newer batch replaces (and can
     withdraw) that project's alerts."""
+    spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        _merge(batch, batch_id, paths)
         touched = batch.select("_id").distinct()
-        alerts = score(batch).select("_id", "smell", "measure", "threshold")
+        latest = _version(spark, paths, batch_id).join(touched, "_id", "left_semi")
+        alerts = score(latest).select("_id", "smell", "measure", "threshold")
         markers = touched.select("_id", F.lit(None).cast("string").alias("smell"), F.lit(None).cast("double").alias("measure"), F.lit(None).cast("double").alias("threshold"))
         alerts.unionByName(markers).withColumn("_v", F.lit(batch_id)).write.mode("overwrite").parquet(f"{paths.sink}/alerts/batch={batch_id}")
 
-    _run(latest_reports(stream).writeStream.outputMode("update").foreachBatch(write), paths, "alerts")
+    _run(stream.writeStream.foreachBatch(write), paths, "alerts")
 
 
 def current_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:

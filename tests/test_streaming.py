@@ -79,6 +79,8 @@ def test_ingest_survives_restart(spark, tiny, tmp_path):
     expect = latest_per_key(read_table(spark, tiny, "reports"), "_id", "analyzed_at")
     assert got.count() == read_table(spark, tiny, "reports").select("_id").distinct().count()
     assert sorted(got.collect()) == sorted(expect.select(*got.columns).collect())
+    # The sink table is the only state.
+    assert not os.path.exists(f"{folder}/ck/latest/state")
     versions = [d for d in os.listdir(f"{folder}/sink/reports") if d.startswith("version=")]
     assert len(versions) == 4
     stored = spark.read.parquet(f"{folder}/sink/reports/version=3")
