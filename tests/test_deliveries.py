@@ -43,3 +43,15 @@ def test_a_batch_added_again_stores_nothing(spark, tiny):
     assert first["n_new"] == first["n_total"] == second["n_total"] > 0
     assert second["n_new"] == 0 and second["n_repeated"] == first["n_new"] + first["n_repeated"]
     assert spark.read.parquet(stored).schema == rows.schema
+
+
+def test_a_batch_is_given_only_its_own_rows(spark, tiny, monkeypatch):
+    given = []
+
+    def counted(rows, batch, stored):
+        given.append((rows.count(), batch.select("_id", "analyzed_at").distinct().count()))
+        return append_batch(rows, batch, stored)
+
+    monkeypatch.setattr(deliveries, "append_batch", counted)
+    deliveries.delivery_append(spark, tiny)
+    assert given and all(0 <= rows <= delivered for rows, delivered in given)
