@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from blocklens.plans.creators import bson_roundtrip_job, decode_creator_dump
 from blocklens.schemas import schema_of
 from blocklens.sources.bson import BsonError, Datetime, Int32, decode_document, decode_to_schema, encode_document, read_bson, register
+from blocklens.sources.bson_columns import decode_batch, encode_batch
 
 # From the BSON specification: {"hello": "world"} and {"BSON": ["awesome", 5.05, 1986]}.
 HELLO = b"\x16\x00\x00\x00\x02hello\x00\x06\x00\x00\x00world\x00\x00"
@@ -39,6 +41,51 @@ def test_datetime_and_null():
     assert (doc["t"], doc["n"], doc["b"]) == (1500000000123, None, True)
 
 
+COLUMNS = pa.schema([
+    ("_id", pa.int64()), ("name", pa.string()), ("at", pa.timestamp("us", "UTC")), ("ok", pa.bool_()),
+    ("s", pa.struct([("a", pa.float64()), ("n", pa.list_(pa.int64())), ("t", pa.list_(pa.string()))])),
+])
+ROWS = [
+    {"_id": 2**60 + 1, "name": "Zoë", "at": dt.datetime(1969, 1, 1, 0, 0, 0, 5000, dt.timezone.utc), "ok": True, "s": {"a": -0.5, "n": list(range(120)), "t": ["x", None, ""]}},
+    {"_id": None, "name": None, "at": None, "ok": None, "s": None},
+    {"_id": -1, "name": "", "at": dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc), "ok": False, "s": {"a": None, "n": [], "t": None}},
+    {"_id": 0, "name": "a" * 300, "at": None, "ok": True, "s": {"a": float("inf"), "n": [None, 7], "t": []}},
+]
+
+
+def test_columns_have_the_bytes_of_single_documents():
+    batch = pa.RecordBatch.from_pylist(ROWS, COLUMNS)
+    for part, rows in ((batch, ROWS), (batch.slice(1, 2), ROWS[1:3]), (batch.slice(0, 0), [])):
+        documents = encode_batch(part)
+        assert documents.to_pylist() == [encode_document(row) for row in rows]
+        columns, odd = decode_batch(documents, list(COLUMNS))
+        assert not odd.any()
+        assert pa.RecordBatch.from_arrays(columns, schema=COLUMNS).to_pylist() == rows
+
+
+def test_a_batch_may_mix_documents_of_any_layout(spark):
+    usual = {"_id": "a", "n": 1, "v": [1.5, 2.5], "s": {"x": 1}}
+    nothing = {"n": None, "v": None, "s": None}
+    cases = [
+        (usual, usual),
+        ({"s": {"x": 1}, "v": [1.5, 2.5], "n": 1, "_id": "other order"}, usual | {"_id": "other order"}),
+        ({"_id": "more fields", "more": [{"n": 5}], "n": 1, "s": {"y": 0, "x": 1}}, usual | {"_id": "more fields", "v": None}),
+        ({"_id": "missing fields"}, nothing | {"_id": "missing fields"}),
+        ({"_id": "other numbers", "n": 3.0, "v": [Int32(1), 2], "s": {"x": Int32(4)}}, {"_id": "other numbers", "n": 3, "v": [1.0, 2.0], "s": {"x": 4}}),
+        ({"_id": "other types", "n": "1", "v": 1.5, "s": [1]}, nothing | {"_id": "other types"}),
+        ({"_id": "not whole", "n": 1.5, "s": {"x": float("nan")}}, nothing | {"_id": "not whole", "s": {"x": None}}),
+    ]
+    whole = encode_document(usual)
+    # Made up for the test: cut off, with bytes behind its end, too short, and last with a string that is not UTF-8.
+    broken = [whole[:-3], whole + b"\x00", b"", b"\x05\x00", whole.replace(b"\x02\x00\x00\x00a", b"\x02\x00\x00\x00\xff")]
+    for bad in (broken[:-1], broken):
+        raw = spark.createDataFrame([(encode_document(d),) for d, _ in cases] + [(d,) for d in bad], "document binary").coalesce(1)
+        rows = decode_to_schema(raw, T._parse_datatype_string("_id string, n long, v array<double>, s struct<x: long>")).collect()
+        good = {r["_id"]: r.asDict(recursive=True) for r in rows if r.error is None}
+        assert good == {want["_id"]: want | {"error": None} for _, want in cases}
+        assert len(rows) == len(cases) + len(bad)
+
+
 def test_dump_ingest_quarantines(spark):
     good = encode_document({"_id": "u1", "mastery": {"total": Int32(9), "logic": 2.0}, "updated": Datetime(0), "isTeacher": True})
     not_string = encode_document({"_id": 5})
